@@ -218,3 +218,75 @@ COHORT_SERIES_INTERPOLATION_SQL = INTERPOLATE_LINEAR_SQL.replace(
     "series_grid AS (\n  SELECT * FROM panel WHERE",
     "series_grid AS (\n  SELECT * FROM panel WHERE entity IN (SELECT DISTINCT country_code FROM cohort) AND",
 )
+
+# Service log ---------------------------------------------------------------
+
+_RECORD = r"^.*?Time Consumed\(s\)=(.*?) .*? scheme=<Schema\.(.*?): ''(.*?)''.*$"
+
+RUNS_CTE = f"""
+runs AS (
+  SELECT ts, container,
+         TRY_CAST(regexp_extract(line, '{_RECORD}', 1, 's') AS INTEGER) AS seconds,
+         regexp_extract(line, '{_RECORD}', 2, 's') AS scheme,
+         regexp_extract(line, '{_RECORD}', 3, 's') AS label,
+         line
+  FROM run_log WHERE contains(lower(line), 'time consumed(s)='))
+"""
+
+PARSE_RUN_LOG_SQL = _with(RUNS_CTE) + "SELECT ts, container, seconds, scheme, label FROM runs"
+
+MEAN_RUNTIME_CTE = """
+mean_runtime AS (
+  SELECT scheme AS scheme_e, avg(seconds) AS avg_time_parsed FROM runs
+  WHERE ts > (SELECT max(ts) FROM run_log) - INTERVAL 3 DAY AND ts <= (SELECT max(ts) FROM run_log)
+  GROUP BY scheme)
+"""
+
+MEAN_RUNTIME_SQL = _with(RUNS_CTE, MEAN_RUNTIME_CTE) + "SELECT * FROM mean_runtime"
+
+RUNTIME_JSON_ROUNDTRIP_SQL = MEAN_RUNTIME_SQL
+
+RUNTIME_ESTIMATE_SQL = _with(RUNS_CTE, MEAN_RUNTIME_CTE) + """
+SELECT s.scheme, coalesce(m.avg_time_parsed, 120.0) AS seconds
+FROM (VALUES ('MANUAL'), ('AFS'), ('PCA')) s(scheme) LEFT JOIN mean_runtime m ON s.scheme = m.scheme_e
+"""
+
+SLIDING_RUNTIME_SQL = _with(RUNS_CTE) + """
+, w AS (
+  SELECT unnest(generate_series(date_trunc('hour', ts) - INTERVAL 71 HOUR, date_trunc('hour', ts), INTERVAL 1 HOUR)) AS window_start,
+         scheme, seconds FROM runs)
+SELECT window_start, window_start + INTERVAL 3 DAY AS window_end, scheme,
+       CAST(count(*) AS BIGINT) AS runs, avg(seconds) AS avg_seconds
+FROM w GROUP BY window_start, scheme
+"""
+
+RUN_RECORD_STREAM_SQL = PARSE_RUN_LOG_SQL
+
+REQUEST_VALIDATION_SQL = _with(PANEL_CTE, CATALOG_CTE, MISSINGNESS_CTE, RUNS_CTE) + r"""
+, ds_options AS (
+  SELECT DISTINCT e.period, c.dataset FROM eligible e JOIN catalog c ON e.indicator = c.indicator
+  JOIN datasets d ON c.dataset = d.dataset WHERE e.role = 'target'),
+req0 AS (
+  SELECT
+    CASE WHEN regexp_matches(line, 'target_year=''(.*?)''', 's') THEN regexp_extract(line, 'target_year=''(.*?)''', 1, 's') END AS target_year,
+    CASE WHEN regexp_matches(line, 'dataset=''(.*?)''', 's') THEN regexp_extract(line, 'dataset=''(.*?)''', 1, 's') END AS dataset,
+    CASE WHEN regexp_matches(line, 'target=''(.*?)''', 's') THEN regexp_extract(line, 'target=''(.*?)''', 1, 's') END AS target,
+    regexp_extract_all(regexp_extract(line, 'manual_predictors=\[(.*?)\]', 1, 's'), '''(.*?)''', 1) AS predictors
+  FROM runs WHERE scheme <> ''),
+req AS (SELECT DISTINCT *, TRY_CAST(target_year AS INTEGER) AS y FROM req0
+        WHERE target_year IS NOT NULL AND dataset IS NOT NULL AND target IS NOT NULL),
+listed AS (SELECT target_year, dataset, target, y, unnest(predictors) AS item FROM req)
+SELECT DISTINCT * FROM (
+  SELECT target_year, dataset, target, target_year AS item, 'year' AS reason FROM req
+  WHERE y IS NULL OR y < 2000 OR y > 2019
+  UNION ALL
+  SELECT target_year, dataset, target, dataset, 'dataset' FROM req r
+  WHERE NOT EXISTS (SELECT 1 FROM ds_options o WHERE o.period = r.y AND o.dataset = r.dataset)
+  UNION ALL
+  SELECT target_year, dataset, target, target, 'target' FROM req r
+  WHERE NOT EXISTS (SELECT 1 FROM eligible e WHERE e.role = 'target' AND e.period = r.y AND e.indicator = r.target)
+  UNION ALL
+  SELECT target_year, dataset, target, item, 'predictor' FROM listed l
+  WHERE item = target OR NOT EXISTS (
+    SELECT 1 FROM eligible e WHERE e.role = 'predictor' AND e.period = l.y AND e.indicator = l.item))
+"""
