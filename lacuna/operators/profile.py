@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.functions.expressions import percent
+from lacuna.functions.positions import with_positions
 from lacuna.operators.panel import cohort_members, entity_count
 from lacuna.sources.tables import YEARS
 
@@ -69,27 +70,7 @@ def rank_series_missingness(profile: DataFrame) -> DataFrame:
         F.col("indicator").asc(),
     ]
     ranked = profile.select("entity", "indicator", "label", "ratio").orderBy(*order)
-    return ranked.withColumn("rank", F.monotonically_increasing_id()).transform(_dense_positions)
-
-
-def _dense_positions(df: DataFrame) -> DataFrame:
-    """Turn ``rank`` ids that follow the sort order into 1, 2, 3, ... without a global window.
-
-    ``monotonically_increasing_id`` encodes (partition, offset); per-partition
-    counts give each partition's starting position. Only one row per
-    partition reaches the driver.
-    """
-    part = F.shiftright(F.col("rank"), 33)
-    offset = F.col("rank") - F.shiftleft(part, 33)
-    df = df.withColumn("_part", part).withColumn("_off", offset)
-    counts = df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
-    return (
-        df.join(F.broadcast(starts), "_part")
-        .withColumn("rank", (F.col("_start") + F.col("_off") + 1).cast("long"))
-        .drop("_part", "_off", "_start")
-    )
+    return with_positions(ranked, "rank", start=1)
 
 
 def eligible_from_missingness(

@@ -290,3 +290,23 @@ SELECT DISTINCT * FROM (
   WHERE item = target OR NOT EXISTS (
     SELECT 1 FROM eligible e WHERE e.role = 'predictor' AND e.period = l.y AND e.indicator = l.item))
 """
+
+# Survey ----------------------------------------------------------------------
+
+GEO_CTE = """
+geo AS (
+  SELECT DISTINCT ON (response_id) * FROM survey_responses
+  WHERE gps_lon IS NOT NULL AND gps_lat IS NOT NULL)
+"""
+
+GEOLOCATED_RESPONSES_SQL = _with(GEO_CTE) + "SELECT response_id, gps_lon AS lon, gps_lat AS lat FROM geo"
+
+FACTOR_FEATURES_SQL = _with(GEO_CTE) + """
+SELECT response_id, 'q_fuel' AS question, coalesce(q_fuel, 'missing') AS answer, CAST(NULL AS DOUBLE) AS number FROM geo
+UNION ALL SELECT response_id, 'q_water', coalesce(q_water, 'missing'), NULL FROM geo
+UNION ALL SELECT response_id, 'q_travel_min', NULL, q_travel_min FROM geo
+"""
+
+SURVEY_JSON_READ_SQL = """
+SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS row, * FROM survey_responses
+"""
