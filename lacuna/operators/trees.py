@@ -1,0 +1,346 @@
+"""Tree ensembles that predict a period's target from the filled predictors.
+
+Training frames carry ``entity``, ``x`` (array<double>, no NULLs), ``label``
+and ``weight``; predict frames carry ``entity`` and ``x``.
+
+* Random forest: MLlib's forest with bootstrap and every feature considered
+  at each split. MLlib caps depth at 30, so "unlimited" means 30.
+* Boosting: a driver loop of weighted MLlib regression trees. Squared loss
+  starts from the weighted label mean and adds ``rate`` times a tree fitted
+  to the residuals; pinball (quantile) loss starts from the weighted
+  ``alpha`` quantile, fits each tree to the negative gradient and sets every
+  leaf to the weighted ``alpha`` quantile of its residuals.
+* Extra trees: grown level by level with Spark aggregations. Rows carry
+  (tree, node); per (tree, node, feature) one threshold is drawn uniformly
+  between the node's minimum and maximum from a hash of (seed, tree, node,
+  feature); the split with the largest weighted variance reduction wins.
+  The model is two DataFrames (splits and leaves), never collected.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lacuna.functions.quantiles import weighted_quantile
+from lacuna.session import checkpoint_root, cut_lineage
+
+MAX_MLLIB_DEPTH = 30
+UNLIMITED = None
+
+
+def mllib_depth(depth: int | None) -> int:
+    """MLlib depth for a requested depth; None (unlimited) and anything deeper become 30."""
+    return MAX_MLLIB_DEPTH if depth is None else min(int(depth), MAX_MLLIB_DEPTH)
+
+
+def _vectors(df: DataFrame) -> DataFrame:
+    return df.withColumn("features", array_to_vector("x"))
+
+
+def _n_features(df: DataFrame) -> int:
+    first = df.select(F.size("x").alias("p")).first()
+    return int(first["p"]) if first else 0
+
+
+# Random forest ---------------------------------------------------------------
+
+
+def fit_forest(train: DataFrame, trees: int = 10, depth: int | None = None, seed: int = 7, weighted: bool = True):
+    rf = RandomForestRegressor(
+        numTrees=trees,
+        maxDepth=mllib_depth(depth),
+        featureSubsetStrategy="all",
+        subsamplingRate=1.0,
+        bootstrap=True,
+        seed=seed,
+        labelCol="label",
+        featuresCol="features",
+        maxBins=64,
+    )
+    if weighted:
+        rf = rf.setWeightCol("weight")
+    return rf.fit(_vectors(train))
+
+
+def forest_predict(model, rows: DataFrame) -> DataFrame:
+    return model.transform(_vectors(rows)).select("entity", F.col("prediction").cast("double"))
+
+
+def forest_tree_predictions(model, rows: DataFrame) -> DataFrame:
+    """(entity, tree, prediction) for every tree of an MLlib forest."""
+    vec = _vectors(rows)
+    parts = [
+        t.transform(vec).select("entity", F.lit(i).alias("tree"), F.col("prediction").cast("double"))
+        for i, t in enumerate(model.trees)
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def forest_importances(model, features: list[str]) -> list[tuple[str, float]]:
+    imp = model.featureImportances.toArray().tolist()
+    return list(zip(features, [float(v) for v in imp]))
+
+
+# Boosting --------------------------------------------------------------------
+
+
+@dataclass
+class BoostedModel:
+    init: float
+    rate: float
+    trees: list = field(default_factory=list)
+    leaf_values: list = field(default_factory=list)
+    gains: list = field(default_factory=list)
+
+
+def _weighted_mean(df: DataFrame, col: str) -> float:
+    r = df.agg((F.sum(F.col(col) * F.col("weight")) / F.sum("weight")).alias("m")).first()
+    return float(r["m"]) if r and r["m"] is not None else 0.0
+
+
+def _with_weight(df: DataFrame, weighted: bool) -> DataFrame:
+    return df if weighted else df.withColumn("weight", F.lit(1.0))
+
+
+def boost(
+    train: DataFrame,
+    rounds: int = 10,
+    depth: int | None = 3,
+    rate: float = 0.1,
+    loss: str = "squared",
+    alpha: float = 0.5,
+    seed: int = 7,
+    weighted: bool = True,
+    checkpoint_every: int = 5,
+) -> BoostedModel:
+    """Gradient boosting with squared or pinball loss over weighted MLlib regression trees."""
+    data = _vectors(_with_weight(train, weighted)).select("entity", "features", "label", "weight")
+    if loss == "squared":
+        init = _weighted_mean(data, "label")
+    elif loss == "quantile":
+        q = weighted_quantile(data.withColumn("_g", F.lit(0)), ["_g"], "label", "weight", alpha).first()
+        init = float(q["quantile"]) if q else 0.0
+    else:
+        raise ValueError(f"unknown loss {loss!r}")
+    model = BoostedModel(init=init, rate=rate)
+    state = data.withColumn("F", F.lit(init))
+    if rounds > 0:
+        checkpoint_root(train.sparkSession)
+    for r in range(rounds):
+        if loss == "squared":
+            state = state.withColumn("_g", F.col("label") - F.col("F"))
+        else:
+            state = state.withColumn("_g", F.when(F.col("label") > F.col("F"), F.lit(alpha)).otherwise(F.lit(alpha - 1.0)))
+        dt = DecisionTreeRegressor(
+            maxDepth=mllib_depth(depth),
+            labelCol="_g",
+            featuresCol="features",
+            weightCol="weight",
+            seed=seed + r,
+            leafCol="_leaf",
+            maxBins=64,
+        )
+        tree = dt.fit(state)
+        scored = tree.transform(state)
+        if loss == "squared":
+            values = None
+            step = F.col("prediction")
+        else:
+            resid = scored.withColumn("_res", F.col("label") - F.col("F"))
+            leaves = weighted_quantile(resid, ["_leaf"], "_res", "weight", alpha).collect()
+            values = {float(row["_leaf"]): float(row["quantile"]) for row in leaves}
+            lookup = F.create_map(*[x for kv in values.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+            step = F.coalesce(F.try_element_at(lookup, F.col("_leaf")), F.lit(0.0))
+        model.trees.append(tree)
+        model.leaf_values.append(values)
+        state = scored.withColumn("F", F.col("F") + F.lit(rate) * step).select(
+            "entity", "features", "label", "weight", "F"
+        )
+        if (r + 1) % checkpoint_every == 0:
+            state = cut_lineage(state)
+    return model
+
+
+def boosted_predict(model: BoostedModel, rows: DataFrame) -> DataFrame:
+    state = _vectors(rows).select("entity", "features").withColumn("prediction", F.lit(model.init))
+    for tree, values in zip(model.trees, model.leaf_values):
+        scored = tree.copy().setPredictionCol("_p").setLeafCol("_leaf").transform(state)
+        if values is None:
+            step = F.col("_p")
+        else:
+            lookup = F.create_map(*[x for kv in values.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+            step = F.coalesce(F.try_element_at(lookup, F.col("_leaf")), F.lit(0.0))
+        state = scored.withColumn("prediction", F.col("prediction") + F.lit(model.rate) * step).select(
+            "entity", "features", "prediction"
+        )
+    return state.select("entity", F.col("prediction").cast("double"))
+
+
+def boosted_importances(model: BoostedModel, features: list[str]) -> list[tuple[str, float]]:
+    total = [0.0] * len(features)
+    for tree in model.trees:
+        imp = tree.featureImportances.toArray().tolist()
+        for i, v in enumerate(imp):
+            total[i] += v
+    s = sum(total)
+    return list(zip(features, [v / s if s > 0 else 0.0 for v in total]))
+
+
+# Extra trees -----------------------------------------------------------------
+
+
+@dataclass
+class ExtraTreesModel:
+    splits: DataFrame  # *keys, tree, node, j, threshold, gain
+    leaves: DataFrame  # *keys, tree, node, value
+    depth: int
+    trees: int
+    keys: tuple = ()
+
+
+def _uniform(seed: int, *cols) -> F.Column:
+    """A uniform number in [0, 1) from a hash of the seed and the given columns."""
+    h = F.xxhash64(F.lit(seed), *cols)
+    return (F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30))
+
+
+def fit_extra_trees(
+    train: DataFrame,
+    trees: int = 10,
+    depth: int | None = None,
+    seed: int = 7,
+    weighted: bool = True,
+    min_split: int = 2,
+    keys: tuple = (),
+) -> ExtraTreesModel:
+    """Grow ``trees`` extremely randomised trees on all training rows, level by level.
+
+    With ``keys`` (for example period and target), one independent ensemble
+    is grown per key value, all in the same jobs: the keys simply join
+    (tree, node) in every grouping.
+    """
+    spark = train.sparkSession
+    keys = tuple(keys)
+    p = _n_features(train)
+    max_depth = 64 if depth is None else int(depth)
+    base = _with_weight(train, weighted).select(*keys, "entity", "x", "label", "weight")
+    rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).withColumn(
+        "node", F.lit(1).cast("long")
+    )
+    rows = cut_lineage(rows)
+    split_parts: list[DataFrame] = []
+    leaf_parts: list[DataFrame] = []
+    level = 0
+    while True:
+        node_key = [*keys, "tree", "node"]
+        stats = rows.groupBy(*node_key).agg(
+            F.sum("weight").alias("sw"),
+            F.sum(F.col("weight") * F.col("label")).alias("swy"),
+            F.sum(F.col("weight") * F.col("label") * F.col("label")).alias("swyy"),
+            F.count(F.lit(1)).alias("n"),
+            (F.max("label") > F.min("label")).alias("impure"),
+        )
+        if level >= max_depth or p == 0:
+            leaf_parts.append(stats.select(*node_key, (F.col("swy") / F.col("sw")).alias("value")))
+            break
+        cells = rows.select(*node_key, "label", "weight", F.posexplode("x").alias("j", "v"))
+        ranges = cells.groupBy(*node_key, "j").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+        draw = _uniform(seed, *[F.col(k) for k in keys], F.col("tree"), F.col("node"), F.col("j"))
+        thresholds = ranges.where(F.col("hi") > F.col("lo")).select(
+            *node_key, "j", (F.col("lo") + draw * (F.col("hi") - F.col("lo"))).alias("thr")
+        )
+        left = F.col("v") <= F.col("thr")
+        sides = (
+            cells.join(thresholds, [*node_key, "j"])
+            .groupBy(*node_key, "j", "thr")
+            .agg(
+                F.sum(F.when(left, F.col("weight")).otherwise(0.0)).alias("lw"),
+                F.sum(F.when(left, F.col("weight") * F.col("label")).otherwise(0.0)).alias("lwy"),
+                F.sum(F.when(left, F.col("weight") * F.col("label") * F.col("label")).otherwise(0.0)).alias("lwyy"),
+            )
+        )
+        scored = sides.join(stats, node_key).withColumn("rw", F.col("sw") - F.col("lw"))
+        gain = (F.col("swyy") - F.col("swy") * F.col("swy") / F.col("sw")) - (
+            (F.col("lwyy") - F.col("lwy") * F.col("lwy") / F.col("lw"))
+            + ((F.col("swyy") - F.col("lwyy")) - (F.col("swy") - F.col("lwy")) ** 2 / F.col("rw"))
+        )
+        # an impure node always splits, even when its best random split gains nothing
+        candidates = scored.where(
+            (F.col("lw") > 0) & (F.col("rw") > 0) & (F.col("n") >= min_split) & F.col("impure")
+        ).withColumn("gain", F.greatest(gain, F.lit(0.0)))
+        best = candidates.groupBy(*node_key).agg(
+            F.max_by(F.struct("j", "thr", "gain"), F.struct(F.col("gain"), -F.col("j"))).alias("b")
+        )
+        best = best.select(*node_key, F.col("b.j").alias("j"), F.col("b.thr").alias("threshold"), F.col("b.gain").alias("gain"))
+        best = cut_lineage(best)
+        split_parts.append(best)
+        leaf_parts.append(
+            stats.join(best, node_key, "left_anti").select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))
+        )
+        routed = rows.join(best, node_key).withColumn(
+            "node",
+            F.col("node") * 2 + F.when(F.col("x")[F.col("j")] <= F.col("threshold"), F.lit(0)).otherwise(F.lit(1)),
+        ).drop("j", "threshold", "gain")
+        rows = cut_lineage(routed)
+        level += 1
+        if rows.isEmpty():
+            break
+    empty = "tree int, node long, j int, threshold double, gain double"
+    splits = split_parts[0] if split_parts else spark.createDataFrame([], empty)
+    for part in split_parts[1:]:
+        splits = splits.unionByName(part)
+    leaves = leaf_parts[0]
+    for part in leaf_parts[1:]:
+        leaves = leaves.unionByName(part)
+    return ExtraTreesModel(
+        splits=cut_lineage(splits), leaves=cut_lineage(leaves), depth=level, trees=trees, keys=keys
+    )
+
+
+def extra_tree_predictions(model: ExtraTreesModel, rows: DataFrame) -> DataFrame:
+    """(*keys, entity, tree, prediction): each row routed down every tree by joins on (tree, node)."""
+    keys = list(model.keys)
+    node_key = [*keys, "tree", "node"]
+    state = rows.select(*keys, "entity", "x", F.explode(F.sequence(F.lit(0), F.lit(model.trees - 1))).alias("tree")).withColumn(
+        "node", F.lit(1).cast("long")
+    )
+    done: list[DataFrame] = []
+    for level in range(model.depth + 1):
+        leaf_hit = state.join(model.leaves, node_key)
+        done.append(leaf_hit.select(*keys, "entity", "tree", F.col("value").alias("prediction")))
+        state = (
+            state.join(model.splits.drop("gain"), node_key)
+            .withColumn(
+                "node",
+                F.col("node") * 2
+                + F.when(F.col("x")[F.col("j")] <= F.col("threshold"), F.lit(0)).otherwise(F.lit(1)),
+            )
+            .select(*keys, "entity", "x", "tree", "node")
+        )
+        if level % 5 == 4:
+            state = cut_lineage(state)
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def extra_trees_predict(model: ExtraTreesModel, rows: DataFrame) -> DataFrame:
+    keys = list(model.keys)
+    return extra_tree_predictions(model, rows).groupBy(*keys, "entity").agg(F.avg("prediction").alias("prediction"))
+
+
+def extra_trees_importances(model: ExtraTreesModel, features: list[str]) -> list[tuple[str, float]]:
+    """Share of the total weighted variance reduction per feature (feature-count sized)."""
+    rows = model.splits.groupBy("j").agg(F.sum("gain").alias("g")).collect()
+    total = sum(r["g"] for r in rows)
+    by_j = {r["j"]: r["g"] for r in rows}
+    return [(f, (by_j.get(i, 0.0) / total) if total > 0 else 0.0) for i, f in enumerate(features)]

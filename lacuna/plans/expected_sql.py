@@ -310,3 +310,90 @@ UNION ALL SELECT response_id, 'q_travel_min', NULL, q_travel_min FROM geo
 SURVEY_JSON_READ_SQL = """
 SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS row, * FROM survey_responses
 """
+
+# Imputation design (default request) ----------------------------------------
+
+_P = defaults.PERIOD
+_T = defaults.TARGET
+
+DESIGN_CTE = f"""
+labels AS (SELECT entity, value AS label FROM panel WHERE period = {_P} AND indicator = '{_T}' AND value IS NOT NULL),
+split AS (
+  SELECT entity, 'train' AS role, label FROM labels
+  UNION ALL
+  SELECT DISTINCT entity, 'predict' AS role, CAST(NULL AS DOUBLE) AS label FROM panel
+  WHERE entity IN (SELECT entity FROM members) AND entity NOT IN (SELECT entity FROM labels)),
+ntrain AS (SELECT count(*) AS n FROM labels),
+kept AS (
+  SELECT indicator, (n - count(*)) * 100.0 / n AS percent FROM panel, ntrain
+  WHERE period = {_P} AND indicator <> '{_T}' AND value IS NOT NULL AND entity IN (SELECT entity FROM labels)
+  GROUP BY indicator, n HAVING (n - count(*)) * 100.0 / n < 30),
+pruned AS (
+  SELECT CAST({_P} AS INTEGER) AS period, '{_T}' AS target,
+         CAST(row_number() OVER (ORDER BY percent, indicator) AS INTEGER) AS position, indicator, percent
+  FROM kept),
+cells AS (
+  SELECT s.entity, s.role, f.indicator, p.value FROM split s CROSS JOIN pruned f
+  LEFT JOIN panel p ON p.entity = s.entity AND p.indicator = f.indicator AND p.period = {_P}),
+fstats AS (
+  SELECT indicator, min(value) AS lo, max(value) AS hi, avg(value) AS mean FROM cells WHERE role = 'train' GROUP BY indicator),
+mean_filled AS (
+  SELECT c.entity, c.role, c.indicator, coalesce(c.value, s.mean) AS value, c.value IS NULL AS filled
+  FROM cells c JOIN fstats s USING (indicator))
+"""
+
+_DESIGN = (PANEL_CTE, COHORT_CTE, DESIGN_CTE)
+
+TRAIN_PREDICT_SPLIT_SQL = _with(*_DESIGN) + "SELECT entity, role, label FROM split"
+
+PRUNE_PREDICTORS_SQL = _with(*_DESIGN) + "SELECT * FROM pruned"
+
+MINMAX_SCALE_SQL = _with(*_DESIGN) + """
+SELECT c.entity, c.indicator, c.value,
+       (c.value - s.lo) / CASE WHEN s.hi - s.lo = 0 THEN 1 ELSE s.hi - s.lo END AS scaled
+FROM cells c JOIN fstats s USING (indicator)
+"""
+
+IMPUTE_MEAN_SQL = _with(*_DESIGN) + "SELECT entity, indicator, value, filled FROM mean_filled"
+
+COHORT_WEIGHTS_SQL = _with(*_DESIGN) + """
+, t AS (SELECT entity, entity IN (SELECT entity FROM members) AS in_cohort FROM labels)
+SELECT entity, in_cohort, 1.0 / count(*) OVER (PARTITION BY in_cohort) AS weight FROM t
+"""
+
+FEATURE_CORRELATION_SQL = _with(*_DESIGN) + """
+, a AS (SELECT entity, indicator, value FROM mean_filled WHERE role = 'train')
+SELECT x.indicator AS feature_a, y.indicator AS feature_b,
+       CASE WHEN var_pop(x.value) > 1e-9 * (1 + abs(avg(x.value))) AND var_pop(y.value) > 1e-9 * (1 + abs(avg(y.value)))
+            THEN greatest(-1.0, least(1.0, corr(x.value, y.value))) END AS corr
+FROM a x JOIN a y ON x.entity = y.entity GROUP BY x.indicator, y.indicator
+"""
+
+NORMALIZED_RMSE_SQL = _with(*_DESIGN) + """
+, s AS (SELECT avg(label) AS m, max(label) - min(label) AS r FROM labels),
+b AS (SELECT CASE WHEN m <> 0 THEN 1.0 / m END AS by_mean, CASE WHEN r <> 0 THEN 1.0 / r END AS by_range FROM s)
+SELECT 1.0 AS rmse,
+       CASE WHEN by_mean IS NULL OR by_mean > 1 OR by_mean < 0 THEN by_range ELSE by_mean END AS rmse_norm
+FROM b
+"""
+
+CATEGORY_IMPORTANCE_SQL = _with(PANEL_CTE, CATALOG_CTE, COHORT_CTE, DESIGN_CTE) + """
+, pairs AS (SELECT DISTINCT category, indicator FROM catalog),
+imp AS (SELECT indicator, 1.0 / (SELECT count(*) FROM pruned) AS importance FROM pruned)
+SELECT p.category, sum(i.importance) AS importance FROM imp i JOIN pairs p USING (indicator) GROUP BY p.category
+"""
+
+MERGE_PREDICTIONS_SQL = _with(*_DESIGN) + """
+, st AS (SELECT avg(label) AS m, min(label) AS lo, max(label) AS hi FROM labels),
+cm AS (SELECT DISTINCT entity FROM panel WHERE entity IN (SELECT entity FROM members))
+SELECT cm.entity,
+       CASE WHEN l.label IS NOT NULL THEN l.label ELSE st.m END AS value,
+       CASE WHEN l.label IS NOT NULL THEN NULL ELSE st.lo END AS lower,
+       CASE WHEN l.label IS NOT NULL THEN NULL ELSE st.hi END AS upper,
+       l.label IS NULL AS imputed
+FROM cm LEFT JOIN labels l USING (entity) CROSS JOIN st
+"""
+
+SELECT_MANUAL_SQL = _with(*_DESIGN) + """
+SELECT CAST(row_number() OVER (ORDER BY indicator) AS INTEGER) AS position, indicator FROM pruned
+"""
