@@ -1,64 +1,116 @@
 """Chained-equation imputation of the feature matrix.
 
-Start from the training means; then, round after round, regress each
-feature that has gaps on all the others (a 10-tree MLlib forest fitted on
-the training rows where the feature is observed) and refill its gaps from
-the prediction. Features go from least to most missing. Stop when the
-largest change of a filled value falls under ``tol`` times the largest
-observed magnitude, or after ``max_iter`` rounds. The matrix is checkpointed
-every round so that the lineage stays one round long.
+Start from the training means; then, round after round, regress every
+feature that has gaps on all the others and refill its gaps from the
+regression. Each feature's regression is a ridge least-squares fit on the
+training rows where that feature is observed, using the current fills of
+the other features. All of a round's fits come from one pass over the rows:
+each task sums, per feature, the masked Gram matrix of [x, 1]; Spark adds
+the partial sums (model-sized, features^3 numbers) and the driver solves the
+small systems. A second pass refills the gaps. Rounds stop when the largest
+change of a filled value falls under ``tol`` times the largest observed
+magnitude, or after ``max_iter`` rounds. The matrix is checkpointed every
+round so that the lineage stays one round long.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lacuna.operators import trees
 from lacuna.operators.design import TRAIN, impute_mean, train_stats
 from lacuna.session import cut_lineage
 
+_GRAM_SCHEMA = T.StructType([T.StructField("j", T.IntegerType()), T.StructField("g", T.ArrayType(T.DoubleType()))])
+
+
+def _matrix(values, p: int) -> np.ndarray:
+    return np.array([[np.nan if v is None else v for v in r] for r in values], dtype=float).reshape(len(values), p)
+
+
+def _gram_kernel(p: int, targets: list[int]):
+    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = {j: np.zeros((p + 1) * (p + 1)) for j in targets}
+        for pdf in batches:
+            pdf = pdf[pdf["role"] == TRAIN]
+            if len(pdf) == 0:
+                continue
+            X = _matrix(pdf["x"].tolist(), p)
+            gap = np.array(pdf["filled"].tolist(), dtype=bool).reshape(len(pdf), p)
+            Z = np.hstack([X, np.ones((len(X), 1))])
+            for j in targets:
+                rows = Z[~gap[:, j]]
+                acc[j] += (rows.T @ rows).ravel()
+        yield pd.DataFrame({"j": list(acc), "g": [v.tolist() for v in acc.values()]})
+
+    return kernel
+
+
+def _refill_kernel(p: int, coefs: dict[int, np.ndarray]):
+    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = _matrix(pdf["x"].tolist(), p)
+            gap = np.array(pdf["filled"].tolist(), dtype=bool).reshape(len(pdf), p)
+            new = X.copy()
+            for j, beta in coefs.items():
+                others = [i for i in range(p) if i != j]
+                pred = X[:, others] @ beta[:-1] + beta[-1]
+                new[:, j] = np.where(gap[:, j], pred, X[:, j])
+            out = pdf.copy()
+            out["x"] = [r.tolist() for r in new]
+            out["change"] = np.abs(new - X).max(axis=1) if p else 0.0
+            yield out
+
+    return kernel
+
 
 def impute_iterative(
-    matrix: DataFrame, features: Sequence[str], max_iter: int = 10, tol: float = 1e-3, trees_n: int = 10, seed: int = 0
+    matrix: DataFrame, features: Sequence[str], max_iter: int = 10, tol: float = 1e-3, ridge: float = 1e-6
 ) -> DataFrame:
+    """Matrix with gaps filled by chained ridge regressions; ``filled`` marks former gaps."""
     p = len(features)
     stats = train_stats(matrix, p)
-    state = impute_mean(matrix, features, stats).withColumn("_orig", F.col("x"))
-    state = state.withColumn("_orig", F.zip_with("x", "filled", lambda v, f: F.when(~f, v)))
-    state = cut_lineage(state)
-    counts = state.agg(*[F.sum(F.col("filled")[i].cast("int")).alias(f"g{i}") for i in range(p)]).first() if p else {}
-    gaps = [i for i in range(p) if counts[f"g{i}"]]
-    order = sorted(gaps, key=lambda i: (counts[f"g{i}"], features[i]))
+    state = cut_lineage(impute_mean(matrix, features, stats))
+    if p < 2:
+        return state
+    counts = state.agg(*[F.sum(F.col("filled")[i].cast("int")).alias(f"g{i}") for i in range(p)]).first()
+    targets = [i for i in range(p) if counts[f"g{i}"]]
     scale = max([abs(v) for v in stats["lo"] + stats["hi"] if v is not None] or [1.0])
-    for _ in range(max_iter if order else 0):
-        before = state.select("entity", F.col("x").alias("_before"))
-        for j in order:
-            others = [i for i in range(p) if i != j]
-            design = state.withColumn("_target", F.col("x")[j]).withColumn(
-                "_inputs", F.array(*[F.col("x")[i] for i in others]) if others else F.array().cast("array<double>")
-            )
-            train = design.where((F.col("role") == TRAIN) & ~F.col("filled")[j]).select(
-                "entity", F.col("_inputs").alias("x"), F.col("_target").alias("label")
+    schema = T.StructType(list(state.schema.fields) + [T.StructField("change", T.DoubleType())])
+    for _ in range(max_iter if targets else 0):
+        grams = (
+            state.select("role", "x", "filled")
+            .mapInPandas(_gram_kernel(p, targets), _GRAM_SCHEMA)
+            .groupBy("j")
+            .agg(
+                F.aggregate(
+                    F.collect_list("g"),
+                    F.array_repeat(F.lit(0.0), (p + 1) * (p + 1)),
+                    lambda a, b: F.zip_with(a, b, lambda u, v: u + v),
+                ).alias("g")
             )
-            model = trees.fit_forest(train, trees_n, 10, seed, weighted=False)
-            pred = trees.forest_predict(model, design.select("entity", F.col("_inputs").alias("x")))
-            state = state.join(pred.withColumnRenamed("prediction", "_p"), "entity").withColumn(
-                "x",
-                F.transform(
-                    F.sequence(F.lit(0), F.lit(p - 1)),
-                    lambda i: F.when((i == j) & F.col("filled")[i], F.col("_p")).otherwise(F.col("x")[i]),
-                ),
-            ).drop("_p")
-        state = cut_lineage(state)
-        change = (
-            state.join(before, "entity")
-            .select(F.array_max(F.zip_with("x", "_before", lambda a, b: F.abs(a - b))).alias("d"))
-            .agg(F.max("d"))
-            .first()[0]
+            .collect()
         )
+        coefs = {}
+        for r in grams:
+            j = r["j"]
+            G = np.array(r["g"]).reshape(p + 1, p + 1)
+            keep = [i for i in range(p + 1) if i != j]
+            A = G[np.ix_(keep, keep)]
+            b = G[keep, j]
+            reg = ridge * max(np.trace(A), 1.0) * np.eye(len(keep))
+            reg[-1, -1] = 0.0
+            coefs[j] = np.linalg.lstsq(A + reg, b, rcond=None)[0]
+        refilled = cut_lineage(state.mapInPandas(_refill_kernel(p, coefs), schema))
+        change = refilled.agg(F.max("change")).first()[0]
+        state = refilled.drop("change")
         if change is None or change < tol * scale:
             break
-    return state.drop("_orig")
+    return state

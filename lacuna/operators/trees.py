@@ -220,12 +220,17 @@ def fit_extra_trees(
     weighted: bool = True,
     min_split: int = 2,
     keys: tuple = (),
+    checkpoint_every: int = 3,
 ) -> ExtraTreesModel:
     """Grow ``trees`` extremely randomised trees on all training rows, level by level.
 
-    With ``keys`` (for example period and target), one independent ensemble
-    is grown per key value, all in the same jobs: the keys simply join
-    (tree, node) in every grouping.
+    Each level is two aggregations over the exploded (row, feature) cells:
+    one for the node's label sums and every feature's range, one for the
+    left-side sums at the drawn thresholds; the best split per node is a
+    ``max_by``. With ``keys`` (for example period and target), one ensemble
+    per key value grows in the same jobs: the keys simply join (tree, node)
+    in every grouping. Node tables are checkpointed every level (they are
+    small); row state every few levels.
     """
     spark = train.sparkSession
     keys = tuple(keys)
@@ -236,63 +241,68 @@ def fit_extra_trees(
         "node", F.lit(1).cast("long")
     )
     rows = cut_lineage(rows)
+    node_key = [*keys, "tree", "node"]
     split_parts: list[DataFrame] = []
     leaf_parts: list[DataFrame] = []
     level = 0
     while True:
-        node_key = [*keys, "tree", "node"]
-        stats = rows.groupBy(*node_key).agg(
+        node_stats = [
             F.sum("weight").alias("sw"),
             F.sum(F.col("weight") * F.col("label")).alias("swy"),
             F.sum(F.col("weight") * F.col("label") * F.col("label")).alias("swyy"),
             F.count(F.lit(1)).alias("n"),
             (F.max("label") > F.min("label")).alias("impure"),
-        )
+        ]
         if level >= max_depth or p == 0:
-            leaf_parts.append(stats.select(*node_key, (F.col("swy") / F.col("sw")).alias("value")))
+            stats = rows.groupBy(*node_key).agg(*node_stats)
+            leaf_parts.append(cut_lineage(stats.select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))))
             break
         cells = rows.select(*node_key, "label", "weight", F.posexplode("x").alias("j", "v"))
-        ranges = cells.groupBy(*node_key, "j").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+        ranges = cut_lineage(
+            cells.groupBy(*node_key, "j").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), *node_stats)
+        )
+        stats = ranges.where(F.col("j") == 0).drop("j", "lo", "hi")
         draw = _uniform(seed, *[F.col(k) for k in keys], F.col("tree"), F.col("node"), F.col("j"))
-        thresholds = ranges.where(F.col("hi") > F.col("lo")).select(
-            *node_key, "j", (F.col("lo") + draw * (F.col("hi") - F.col("lo"))).alias("thr")
+        thresholds = ranges.where((F.col("hi") > F.col("lo")) & F.col("impure") & (F.col("n") >= min_split)).select(
+            *node_key, "j", (F.col("lo") + draw * (F.col("hi") - F.col("lo"))).alias("thr"), "sw", "swy", "swyy"
         )
         left = F.col("v") <= F.col("thr")
         sides = (
             cells.join(thresholds, [*node_key, "j"])
-            .groupBy(*node_key, "j", "thr")
+            .groupBy(*node_key, "j", "thr", "sw", "swy", "swyy")
             .agg(
                 F.sum(F.when(left, F.col("weight")).otherwise(0.0)).alias("lw"),
                 F.sum(F.when(left, F.col("weight") * F.col("label")).otherwise(0.0)).alias("lwy"),
                 F.sum(F.when(left, F.col("weight") * F.col("label") * F.col("label")).otherwise(0.0)).alias("lwyy"),
             )
+            .withColumn("rw", F.col("sw") - F.col("lw"))
         )
-        scored = sides.join(stats, node_key).withColumn("rw", F.col("sw") - F.col("lw"))
         gain = (F.col("swyy") - F.col("swy") * F.col("swy") / F.col("sw")) - (
             (F.col("lwyy") - F.col("lwy") * F.col("lwy") / F.col("lw"))
             + ((F.col("swyy") - F.col("lwyy")) - (F.col("swy") - F.col("lwy")) ** 2 / F.col("rw"))
         )
         # an impure node always splits, even when its best random split gains nothing
-        candidates = scored.where(
-            (F.col("lw") > 0) & (F.col("rw") > 0) & (F.col("n") >= min_split) & F.col("impure")
-        ).withColumn("gain", F.greatest(gain, F.lit(0.0)))
+        candidates = sides.where((F.col("lw") > 0) & (F.col("rw") > 0)).withColumn("gain", F.greatest(gain, F.lit(0.0)))
         best = candidates.groupBy(*node_key).agg(
             F.max_by(F.struct("j", "thr", "gain"), F.struct(F.col("gain"), -F.col("j"))).alias("b")
         )
-        best = best.select(*node_key, F.col("b.j").alias("j"), F.col("b.thr").alias("threshold"), F.col("b.gain").alias("gain"))
-        best = cut_lineage(best)
-        split_parts.append(best)
+        best = cut_lineage(
+            best.select(*node_key, F.col("b.j").alias("j"), F.col("b.thr").alias("threshold"), F.col("b.gain").alias("gain"))
+        )
         leaf_parts.append(
-            stats.join(best, node_key, "left_anti").select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))
+            cut_lineage(
+                stats.join(best, node_key, "left_anti").select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))
+            )
         )
-        routed = rows.join(best, node_key).withColumn(
+        if best.isEmpty():
+            break
+        split_parts.append(best)
+        rows = rows.join(best, node_key).withColumn(
             "node",
             F.col("node") * 2 + F.when(F.col("x")[F.col("j")] <= F.col("threshold"), F.lit(0)).otherwise(F.lit(1)),
         ).drop("j", "threshold", "gain")
-        rows = cut_lineage(routed)
         level += 1
-        if rows.isEmpty():
-            break
+        rows = cut_lineage(rows) if level % checkpoint_every == 0 else rows.persist()
     empty = "tree int, node long, j int, threshold double, gain double"
     splits = split_parts[0] if split_parts else spark.createDataFrame([], empty)
     for part in split_parts[1:]:
@@ -306,31 +316,28 @@ def fit_extra_trees(
 
 
 def extra_tree_predictions(model: ExtraTreesModel, rows: DataFrame) -> DataFrame:
-    """(*keys, entity, tree, prediction): each row routed down every tree by joins on (tree, node)."""
+    """(*keys, entity, tree, prediction): each row routed down every tree by joins on (tree, node).
+
+    A row at a leaf finds no split and keeps its node, so after ``depth``
+    left joins every row sits at its leaf; one join with the leaves reads the
+    values.
+    """
     keys = list(model.keys)
     node_key = [*keys, "tree", "node"]
     state = rows.select(*keys, "entity", "x", F.explode(F.sequence(F.lit(0), F.lit(model.trees - 1))).alias("tree")).withColumn(
         "node", F.lit(1).cast("long")
     )
-    done: list[DataFrame] = []
-    for level in range(model.depth + 1):
-        leaf_hit = state.join(model.leaves, node_key)
-        done.append(leaf_hit.select(*keys, "entity", "tree", F.col("value").alias("prediction")))
+    splits = model.splits.drop("gain")
+    for level in range(model.depth):
+        down = F.when(F.col("x")[F.col("j")] <= F.col("threshold"), F.lit(0)).otherwise(F.lit(1))
         state = (
-            state.join(model.splits.drop("gain"), node_key)
-            .withColumn(
-                "node",
-                F.col("node") * 2
-                + F.when(F.col("x")[F.col("j")] <= F.col("threshold"), F.lit(0)).otherwise(F.lit(1)),
-            )
+            state.join(splits, node_key, "left")
+            .withColumn("node", F.when(F.col("j").isNull(), F.col("node")).otherwise(F.col("node") * 2 + down))
             .select(*keys, "entity", "x", "tree", "node")
         )
-        if level % 5 == 4:
+        if level % 4 == 3:
             state = cut_lineage(state)
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+    return state.join(model.leaves, node_key).select(*keys, "entity", "tree", F.col("value").alias("prediction"))
 
 
 def extra_trees_predict(model: ExtraTreesModel, rows: DataFrame) -> DataFrame:

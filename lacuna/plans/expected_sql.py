@@ -397,3 +397,37 @@ FROM cm LEFT JOIN labels l USING (entity) CROSS JOIN st
 SELECT_MANUAL_SQL = _with(*_DESIGN) + """
 SELECT CAST(row_number() OVER (ORDER BY indicator) AS INTEGER) AS position, indicator FROM pruned
 """
+
+# Entity similarity (default request) ----------------------------------------
+
+SIM_CTE = f"""
+sim_cells AS (
+  SELECT entity, indicator, value FROM panel
+  WHERE period = {defaults.PERIOD} AND value IS NOT NULL
+    AND indicator IN (SELECT indicator FROM catalog WHERE dataset = '{defaults.DATASET}' AND category = '{defaults.CATEGORY}')
+    AND entity IN (SELECT entity FROM members)),
+pairs AS (
+  SELECT a.entity AS entity_a, b.entity AS entity_b, count(*) AS shared,
+         var_pop(a.value) AS va, var_pop(b.value) AS vb, avg(a.value * a.value) AS qa, avg(b.value * b.value) AS qb,
+         corr(a.value, b.value) AS r
+  FROM sim_cells a JOIN sim_cells b ON a.indicator = b.indicator AND a.entity <> b.entity
+  GROUP BY a.entity, b.entity),
+all_pairs AS (
+  SELECT a.entity AS entity_a, b.entity AS entity_b
+  FROM (SELECT DISTINCT entity FROM sim_cells) a JOIN (SELECT DISTINCT entity FROM sim_cells) b ON a.entity <> b.entity),
+scored AS (
+  SELECT ap.entity_a, ap.entity_b, CAST(coalesce(p.shared, 0) AS BIGINT) AS shared,
+         CASE WHEN p.shared >= 2 AND p.va > 1e-12 * p.qa AND p.vb > 1e-12 * p.qb
+              THEN greatest(-1.0, least(1.0, p.r)) END AS corr
+  FROM all_pairs ap LEFT JOIN pairs p USING (entity_a, entity_b))
+"""
+
+ENTITY_CORRELATION_SQL = _with(PANEL_CTE, CATALOG_CTE, COHORT_CTE, SIM_CTE) + (
+    "SELECT entity_a, entity_b, shared, corr FROM scored WHERE entity_a < entity_b"
+)
+
+SIMILAR_ENTITIES_SQL = _with(PANEL_CTE, CATALOG_CTE, COHORT_CTE, SIM_CTE) + """
+SELECT entity_a AS anchor, entity_b AS entity, corr,
+       CAST(row_number() OVER (PARTITION BY entity_a ORDER BY corr DESC NULLS LAST, entity_b) AS INTEGER) AS rank
+FROM scored
+"""
