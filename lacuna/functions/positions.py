@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lacuna.session import cut_lineage
+
 
 def with_positions(df: DataFrame, name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name`` = start, start + 1, ... following the frame's partition order.
 
     ``monotonically_increasing_id`` encodes (partition, offset); counting rows
     per partition gives each partition's first position. Only one row per
-    partition is combined on a single task, never the data itself. The frame
-    must be deterministic (for example sorted on a unique key, or a file scan),
-    since it is evaluated once for the counts and once for the rows.
+    partition is combined on a single task, never the data itself. The tagged
+    rows are checkpointed once, so the counts and the rows read the same ids
+    even if the plan would not reproduce the same partitioning twice.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = cut_lineage(df.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
         "_off", F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), 33), 33)
     )
