@@ -289,10 +289,9 @@ def fit_extra_trees(
         best = cut_lineage(
             best.select(*node_key, F.col("b.j").alias("j"), F.col("b.thr").alias("threshold"), F.col("b.gain").alias("gain"))
         )
+        # both inputs are checkpointed, so the leaf table's lineage stays short until the final union is written
         leaf_parts.append(
-            cut_lineage(
-                stats.join(best, node_key, "left_anti").select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))
-            )
+            stats.join(best, node_key, "left_anti").select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))
         )
         if best.isEmpty():
             break

@@ -19,7 +19,8 @@ T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 LINES = [
     "Time Consumed(s)=12 manual_predictors=['a-X.Y', 'b-Z'] number_predictor=None target_year='2010' target='c-Q' scheme=<Schema.MANUAL: 'Chosen by hand'> estimators=10 dataset='c'",
     "time consumed(s)=7 scheme=<Schema.AFS: 'Automatic'> in lower case",
-    "Time Consumed(s)=abc scheme=<Schema.PCA: 'Automatic by components'> x",
+    "Time Consumed(s)=abc number_predictor=5 scheme=<Schema.PCA: 'Automatic by components'> x",
+    "Time Consumed(s)=9 scheme=<Schema.PCA: 'needs a field between seconds and scheme'>",
     "Time Consumed(s)=5",
     "INFO: 10.0.0.1 - POST /predict 200",
     "Time Consumed(s)=3 first\nTraceback (most recent call last):\n scheme=<Schema.AFS: 'multi\nline'> end",
@@ -38,13 +39,14 @@ def test_parse_edge_cases(spark):
         (None, "", ""),
         (None, "PCA", "Automatic by components"),
         (None, "", ""),
+        (None, "", ""),
         (3, "AFS", "multi\nline"),
     ]
 
 
 def test_mean_runtime_window_and_estimate(spark):
     runs = runlog.parse_run_log(_log(spark, LINES))
-    as_of = T0 + dt.timedelta(hours=5)
+    as_of = T0 + dt.timedelta(hours=6)
     rows = {r["scheme_e"]: r["avg_time_parsed"] for r in runlog.mean_runtime(runs, as_of).collect()}
     assert rows == {"MANUAL": 12.0, "": None, "PCA": None, "AFS": 3.0}
     est = {r["scheme"]: r["seconds"] for r in runlog.runtime_estimate(runlog.mean_runtime(runs, as_of), ["MANUAL", "AFS", "PCA"], 120.0).collect()}
