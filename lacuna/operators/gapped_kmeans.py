@@ -16,9 +16,10 @@ fixed point: observed cells unchanged, each gap equal to its centre's
 coordinate, each row nearest its own centre, each centre the mean of its
 members' filled vectors.
 
-Row labels are state that changes every round, so the labelled rows are
-checkpointed each round (lineage stays one round long); the centres are
-model-sized and travel with the task closure.
+Row labels are state that changes every round: the labelled rows stay in
+memory between rounds and are checkpointed every few rounds, so lineage
+stays short; the centres are model-sized and travel with the task closure.
+One aggregation per round yields the new centres and whether any row moved.
 """
 
 from __future__ import annotations
@@ -84,7 +85,9 @@ def _seed(rows: DataFrame, means: np.ndarray, k: int, seed: int) -> np.ndarray:
     return uniq[chosen].copy()
 
 
-def fit(rows: DataFrame, p: int, k: int, max_rounds: int = 200, seed: int = 0) -> tuple[DataFrame, np.ndarray]:
+def fit(
+    rows: DataFrame, p: int, k: int, max_rounds: int = 200, seed: int = 0, checkpoint_every: int = 5
+) -> tuple[DataFrame, np.ndarray]:
     """Cluster ``rows`` (entity, x array<double> of length p with NULL gaps) into at most k clusters.
 
     Returns (entity, cluster, filled) with clusters numbered from 0 by
@@ -97,17 +100,24 @@ def fit(rows: DataFrame, p: int, k: int, max_rounds: int = 200, seed: int = 0) -
         return spark.createDataFrame([], "entity string, cluster int, filled array<double>"), np.zeros((0, p))
     centres = _seed(rows, means, k, seed)
     state = cut_lineage(rows.select("entity", "x", F.lit(-1).cast("int").alias("cluster")))
-    for _ in range(max_rounds):
-        labelled = cut_lineage(state.mapInPandas(_step(centres, means), _STATE_SCHEMA))
-        cells = labelled.select("cluster", F.posexplode("x").alias("j", "v")).where(F.col("v").isNotNull())
-        stats = cells.groupBy("cluster", "j").agg(F.avg("v").alias("m")).collect()
+    for round_no in range(max_rounds):
+        labelled = state.mapInPandas(_step(centres, means), _STATE_SCHEMA)
+        # reliable checkpoint every few rounds; in between the labels are kept in memory
+        labelled = cut_lineage(labelled) if round_no % checkpoint_every == 0 else labelled.persist()
+        cells = labelled.select("cluster", "changed", F.posexplode("x").alias("j", "v")).where(F.col("v").isNotNull())
+        stats = (
+            cells.groupBy("cluster", "j")
+            .agg(F.avg("v").alias("m"), F.max(F.col("changed").cast("int")).alias("moved"))
+            .collect()
+        )
         new = centres.copy()
         for r in stats:
             new[r["cluster"], r["j"]] = r["m"]
-        changed = labelled.where("changed").take(1)
         centres = new
+        if state.is_cached:
+            state.unpersist()
         state = labelled.drop("changed")
-        if not changed:
+        if not any(r["moved"] for r in stats):
             break
     k_eff = centres.shape[0]
     table = [F.array(*[F.lit(float(v)) for v in centres[c]]) for c in range(k_eff)]

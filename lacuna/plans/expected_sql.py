@@ -1,4 +1,4 @@
-"""Reference SQL for the panel and series jobs, used by the tests as a second implementation.
+"""Reference SQL for the jobs with an exact definition, used by the tests as a second implementation.
 
 Each constant is a DuckDB query over the service's tables registered as views
 under their own names (``indicator_data``, ``indicator_meta``, ...), with the

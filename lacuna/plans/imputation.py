@@ -45,7 +45,14 @@ class Design:
 
 
 def build_design(spark: SparkSession, data_dir: str, period: int = defaults.PERIOD, target: str = defaults.TARGET) -> Design:
-    panel = load_panel(spark, data_dir)
+    """Split, features and matrix of one request, from a checkpointed slice of the panel.
+
+    The ingested panel holds a row for every period of every key, so the
+    period's slice still lists every entity and indicator of the panel; all
+    later steps read the slice (one period of data) instead of re-running
+    the ingest.
+    """
+    panel = cut_lineage(load_panel(spark, data_dir).where(F.col("period") == period))
     cohort = read_table(spark, data_dir, "cohort")
     split = cut_lineage(d.train_predict_split(panel, cohort, period, target))
     pruned = cut_lineage(d.prune_predictors(panel, split, period, target))
