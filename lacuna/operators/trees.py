@@ -230,7 +230,7 @@ def fit_extra_trees(
     ``max_by``. With ``keys`` (for example period and target), one ensemble
     per key value grows in the same jobs: the keys simply join (tree, node)
     in every grouping. Node tables are checkpointed every level (they are
-    small); row state every few levels.
+    small); per-level ranges stay in memory; row state is checkpointed every few levels.
     """
     spark = train.sparkSession
     keys = tuple(keys)
@@ -258,9 +258,8 @@ def fit_extra_trees(
             leaf_parts.append(cut_lineage(stats.select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))))
             break
         cells = rows.select(*node_key, "label", "weight", F.posexplode("x").alias("j", "v"))
-        ranges = cut_lineage(
-            cells.groupBy(*node_key, "j").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), *node_stats)
-        )
+        # kept in memory: read by the split search now and by the leaf table at the end
+        ranges = cells.groupBy(*node_key, "j").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), *node_stats).persist()
         stats = ranges.where(F.col("j") == 0).drop("j", "lo", "hi")
         draw = _uniform(seed, *[F.col(k) for k in keys], F.col("tree"), F.col("node"), F.col("j"))
         thresholds = ranges.where((F.col("hi") > F.col("lo")) & F.col("impure") & (F.col("n") >= min_split)).select(
