@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lacuna.operators import options, panel as panel_ops, profile
 from lacuna.plans import defaults

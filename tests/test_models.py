@@ -99,3 +99,18 @@ def test_selection_recovers_planted_feature(spark):
     rows = [(f"e{i}", "train", 0.0, [float(v) for v in Xp[i]]) for i in range(60)]
     m = spark.createDataFrame(rows, "entity string, role string, label double, x array<double>")
     assert selection.select_pca(m, ["f0", "f1", "f2", "f3", "f4"], 1) == ["f4"]
+
+
+def test_grid_search_reuses_identical_depths(spark):
+    train, _ = _data(spark, n=40)
+    table, best, rmse = modelling.grid_search(train, "rfr", trees_n=3, folds=3)
+    rows = table.orderBy(F.col("depth").asc_nulls_last()).collect()
+    assert [r["depth"] for r in rows] == [5, 10, 20, 100, None]
+    flagged = [r for r in rows if r["best"]]
+    assert len(flagged) == 1 and flagged[0]["mse"] == min(r["mse"] for r in rows)
+    assert rmse == pytest.approx(flagged[0]["mse"] ** 0.5)
+    # depth 100 and unlimited both run as MLlib's maximum depth: the same forest
+    assert rows[3]["mse"] == rows[4]["mse"]
+    held = modelling.with_folds(train, 3)
+    direct = modelling._fold_scores("rfr", (20,), held, 0, 3, True)[20]
+    assert modelling._fold_scores("rfr", (20, 100), held, 0, 3, True)[20] == pytest.approx(direct)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 from lacuna.sources.indicator_file import panel_from_wide, quarantine
