@@ -15,6 +15,7 @@ and ``weight``; predict frames carry ``entity`` and ``x``.
   between the node's minimum and maximum from a hash of (seed, tree, node,
   feature); the split with the largest weighted variance reduction wins.
   The model is two DataFrames (splits and leaves), never collected.
+  Depth is capped at 30 like MLlib's trees ("unlimited" and 100 mean 30).
 """
 
 from __future__ import annotations
@@ -229,13 +230,15 @@ def fit_extra_trees(
     left-side sums at the drawn thresholds; the best split per node is a
     ``max_by``. With ``keys`` (for example period and target), one ensemble
     per key value grows in the same jobs: the keys simply join (tree, node)
-    in every grouping. Node tables are checkpointed every level (they are
-    small); per-level ranges stay in memory; row state is checkpointed every few levels.
+    in every grouping. Per-level split and range tables stay in memory and
+    the final split and leaf tables are checkpointed; row state is
+    checkpointed every few levels.
     """
     spark = train.sparkSession
     keys = tuple(keys)
     p = _n_features(train)
-    max_depth = 64 if depth is None else int(depth)
+    # node ids double per level, so depth stays within the same cap as MLlib's trees
+    max_depth = mllib_depth(depth)
     base = _with_weight(train, weighted).select(*keys, "entity", "x", "label", "weight")
     rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).withColumn(
         "node", F.lit(1).cast("long")
@@ -285,14 +288,16 @@ def fit_extra_trees(
         best = candidates.groupBy(*node_key).agg(
             F.max_by(F.struct("j", "thr", "gain"), F.struct(F.col("gain"), -F.col("j"))).alias("b")
         )
-        best = cut_lineage(
-            best.select(*node_key, F.col("b.j").alias("j"), F.col("b.thr").alias("threshold"), F.col("b.gain").alias("gain"))
-        )
+        best = best.select(
+            *node_key, F.col("b.j").alias("j"), F.col("b.thr").alias("threshold"), F.col("b.gain").alias("gain")
+        ).persist()
+        # one job both materialises the level's splits and tells whether any node split
+        n_splits = best.count()
         # both inputs are checkpointed, so the leaf table's lineage stays short until the final union is written
         leaf_parts.append(
             stats.join(best, node_key, "left_anti").select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))
         )
-        if best.isEmpty():
+        if n_splits == 0:
             break
         split_parts.append(best)
         rows = rows.join(best, node_key).withColumn(

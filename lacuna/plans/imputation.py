@@ -407,8 +407,8 @@ def two_level_imputation(
     merged = result["merged"].select(
         F.lit(period).cast("int").alias("period"), F.lit(target).alias("indicator"), "entity", "value", "lower", "upper", "imputed"
     )
-    merged.write.mode("overwrite").parquet(f"{out}/values")
-    imputation_record(spark, data_dir, result).write.mode("overwrite").json(f"{out}/report")
+    merged.write.mode("errorifexists").parquet(f"{out}/values")
+    imputation_record(spark, data_dir, result).write.mode("errorifexists").json(f"{out}/report")
     chosen = result["chosen"]
     log.info(run_record_line(result, period, target, chosen, n, imputer, model, interval, trees_n))
     return spark.read.parquet(f"{out}/values")
@@ -419,5 +419,5 @@ def imputation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or work_dir(spark, "report")
     result = run_two_level(spark, data_dir)
     record = imputation_record(spark, data_dir, result)
-    record.write.mode("overwrite").json(f"{out}/report")
+    record.write.mode("errorifexists").json(f"{out}/report")
     return spark.read.schema(record.schema).json(f"{out}/report")

@@ -35,10 +35,10 @@ def catalog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or work_dir(spark, "catalog")
     panel = _panel(spark, data_dir)
     catalog = _catalog(spark, data_dir, panel)
-    catalog.write.mode("overwrite").parquet(f"{out}/indicator_catalog")
+    catalog.write.mode("errorifexists").parquet(f"{out}/indicator_catalog")
     written = spark.read.parquet(f"{out}/indicator_catalog")
     datasets = catalogs.prune_dataset_catalog(catalogs.read_dataset_catalog(spark, data_dir), written)
-    datasets.write.mode("overwrite").parquet(f"{out}/dataset_catalog")
+    datasets.write.mode("errorifexists").parquet(f"{out}/dataset_catalog")
     return written.select(*catalogs.CATALOG_COLUMNS)
 
 

@@ -108,12 +108,12 @@ def read_panel(spark: SparkSession, panel_path: str) -> DataFrame:
 
 
 def write_panel(panel: DataFrame, panel_path: str) -> None:
-    """Write the panel partitioned by period, so period filters read one folder.
+    """Write the panel partitioned by period, so period filters read one folder; the folder must not exist yet.
 
     A range exchange on (period, entity) keeps each task to a few period
     folders while still splitting a large period over many tasks.
     """
-    panel.repartitionByRange("period", "entity").write.mode("overwrite").partitionBy("period").parquet(panel_path)
+    panel.repartitionByRange("period", "entity").write.mode("errorifexists").partitionBy("period").parquet(panel_path)
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -124,5 +124,5 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     wide = read_indicator_file(spark, data_dir)
     paths = {"panel": f"{out_dir}/panel", "quarantine": f"{out_dir}/quarantine"}
     write_panel(panel_from_wide(wide), paths["panel"])
-    quarantine(wide).write.mode("overwrite").parquet(paths["quarantine"])
+    quarantine(wide).write.mode("errorifexists").parquet(paths["quarantine"])
     return paths

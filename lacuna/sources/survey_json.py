@@ -34,7 +34,7 @@ def to_column_documents(df: DataFrame, rows_per_document: int = 10000) -> DataFr
 
 def write_column_json(df: DataFrame, path: str, rows_per_document: int = 10000) -> None:
     """Write ``df`` as column-oriented JSON documents, one per line."""
-    to_column_documents(df, rows_per_document).orderBy("doc").select("json").write.mode("overwrite").text(path)
+    to_column_documents(df, rows_per_document).orderBy("doc").select("json").write.mode("errorifexists").text(path)
 
 
 def read_column_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
