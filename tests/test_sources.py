@@ -48,3 +48,14 @@ def test_survey_json_round_trip(spark, odd_dir, scratch):
     assert back.drop("row").exceptAll(df).count() == 0
     rows = sorted(back.select("row").collect())
     assert [r["row"] for r in rows] == list(range(df.count()))
+
+
+def test_ingest_never_overwrites_an_existing_folder(spark, small_dir, scratch):
+    import pytest
+
+    from lacuna.sources.indicator_file import ingest
+
+    paths = ingest(spark, small_dir, scratch)
+    assert spark.read.parquet(paths["panel"]).count() > 0
+    with pytest.raises(Exception):
+        ingest(spark, small_dir, scratch)
