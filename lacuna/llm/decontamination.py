@@ -160,7 +160,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
     leaked = find_leaks(docs, benchmark, min_share).select(F.col("text_hash").alias("_text")).distinct()
-    return docs.withColumn("_text", F.xxhash64("text")).join(leaked, "_text", "left_anti").drop("_text")
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["_text"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

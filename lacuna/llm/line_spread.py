@@ -45,16 +45,19 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
     lines = docs.select(F.xxhash64("text").alias("_text"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("l"))
     found = lines.select("_text", F.xxhash64("l").alias("line")).join(spread, "line", "left_semi")
     found = found.groupBy("_text").agg(F.collect_set("line").alias("_cut"))
-    joined = docs.withColumn("_text", F.xxhash64("text")).join(found, "_text", "left")
-    own = F.split("text", "\n")
+    # the row travels as one value, so that its columns may have any names
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.xxhash64("text").alias("_text"))
+    own = F.split("row.text", "\n")
     kept = F.filter(own, lambda x: ~F.array_contains(F.col("_cut"), F.xxhash64(x)))
-    cut = joined.withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
-    short = F.array_join("_kept", "\n")
-    cut = cut.withColumn("_short", short)
-    trimmed = F.col("_cut").isNotNull() & (F.length("_short") >= (1 - max_share) * F.length("text"))
+    cut = rows.join(found, "_text", "left").withColumn("kept", F.when(F.col("_cut").isNotNull(), kept))
+    cut = cut.withColumn("short", F.array_join("kept", "\n"))
+    trimmed = F.coalesce(F.length("short") >= (1 - max_share) * F.length("row.text"), F.lit(False))
     return cut.select(
-        *(F.when(trimmed, F.col("_short")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
-        F.when(trimmed, F.size(own) - F.size("_kept")).otherwise(F.lit(0)).alias("lines_removed"),
+        *(
+            F.when(trimmed, F.col("short")).otherwise(F.col("row.text")).alias("text") if c == "text" else F.col(f"row.`{c}`")
+            for c in docs.columns if c != "lines_removed"
+        ),
+        F.when(trimmed, F.size(own) - F.size("kept")).otherwise(F.lit(0)).alias("lines_removed"),
     )
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -93,11 +94,17 @@ class ByteEncoder:
             return self.whole(text)
 
 
+@lru_cache(maxsize=2)
+def encoder_for(file: str) -> ByteEncoder:
+    """One encoder for each worker process, so that its tasks share the loaded file and the known words."""
+    return ByteEncoder(file)
+
+
 def _lengths(docs: DataFrame, file: str) -> DataFrame:
     """(doc_id, text_hash, source, copies, n): tokens of every document with its end mark."""
 
     def kernel(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = ByteEncoder(file)
+        encode = encoder_for(file)
         for batch in batches:
             yield pd.Series([len(encode(t)) // 4 + 1 for t in batch], dtype="int64")
 
@@ -179,7 +186,7 @@ def pack(docs: DataFrame, tokenizer_file: str, weights: dict[str, float] | None
     joined = texts.join(listed, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = ByteEncoder(tokenizer_file)
+        ids_of = encoder_for(tokenizer_file)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):

@@ -11,6 +11,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import sentencepiece
@@ -53,6 +54,12 @@ class PieceCounter:
         return [sum(map(known.__getitem__, own)) for own in split]
 
 
+@lru_cache(maxsize=2)
+def counter_for(model_file: str) -> PieceCounter:
+    """One counter for each worker process, so that its tasks share the loaded model and the known words."""
+    return PieceCounter(model_file)
+
+
 def tokenizer_digest(model_file: str) -> str:
     with open(model_file, "rb") as f:
         return hashlib.sha256(f.read()).hexdigest()
@@ -74,7 +81,7 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str) -> DataFrame:
     missing = digested.select("_content", text.alias("text")).join(stored.select(F.col("content").alias("_content")), "_content", "left_anti")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PieceCounter(model_file)
+        counter = counter_for(model_file)
         for batch in batches:
             own = batch.drop_duplicates("_content")
             for at in range(0, len(own), 256):

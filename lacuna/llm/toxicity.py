@@ -12,6 +12,7 @@ That table has a fixed size and travels with the tasks.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -72,6 +73,17 @@ class _WordLogits(dict):
         return value
 
 
+_known: dict[str, _WordLogits] = {}
+
+
+def _word_logits(name: str, gram_logits: np.ndarray, bias: float) -> _WordLogits:
+    """The known words of a model, shared by the tasks of a worker process; those of earlier models are let go."""
+    if name not in _known:
+        _known.clear()
+        _known[name] = _WordLogits(ToxicityModel(gram_logits, bias))
+    return _known[name]
+
+
 def fit(texts: list[str], toxic: np.ndarray, epochs: int = 90, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax jointly with full-batch Adam; classes carry equal weight."""
     toxic = np.asarray(toxic, dtype=np.int64)
@@ -146,12 +158,12 @@ def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> pd.DataF
     return rows.select("text", "toxic").toPandas()
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
-    """Add ``column``: probability of the toxic class from the whole text; empty and null texts get the prior."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.gram_logits, model.bias))
+def toxicity_of(spark: SparkSession, text: str, model: ToxicityModel) -> F.Column:
+    """Probability of the toxic class from the whole text; empty and NULL texts are judged by the bias alone."""
+    shared = spark.sparkContext.broadcast((uuid.uuid4().hex, model.gram_logits, model.bias))
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cached = _WordLogits(ToxicityModel(*shared.value))
+        cached = _word_logits(*shared.value)
         bias = cached.model.bias
 
         def one(text: str | None) -> float:
@@ -162,8 +174,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, column: str = "toxici
         for batch in batches:
             yield pd.Series([one(t) for t in batch], dtype="float64")
 
-    score = F.pandas_udf(scores, "double")
-    return docs.withColumn(column, score("text"))
+    return F.pandas_udf(scores, "double")(text)
 
 
 def held_out(doc_id) -> F.Column:
@@ -181,7 +192,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document: probability, 0/1 prediction and whether it was held out of training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = fit_on_tables(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = score_documents(docs.select("doc_id", "text"), model, "score")
+    scored = docs.select("doc_id", toxicity_of(spark, "text", model).alias("score"))
     return scored.select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
