@@ -13,7 +13,7 @@ from lacuna.session import work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is under one half."""
     model = toxicity.fit_on_tables(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_documents(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    return docs.where(toxicity.toxicity_of(spark, "text", model) < 0.5)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
