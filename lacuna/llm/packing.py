@@ -27,36 +27,17 @@ from lacuna.session import cut_lineage
 
 SEQUENCE = 2048
 END_ID = 1
-CACHED_WORDS = 300_000
 MIX_TOKENS = 1 << 20
 MAX_WINDOWS = 4096
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class _Uneven(Exception):
-    """White space other than single spaces between words."""
-
-
-class _Ids(dict):
-    def __init__(self, encode, before: str):
-        super().__init__()
-        self.encode, self.before = encode, before
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Uneven
-        ids = self.encode(self.before + word)
-        if len(self) < CACHED_WORDS and len(word) < 40:
-            self[word] = ids
-        return ids
-
-
 class ByteEncoder:
     """Token ids of whole texts as little-endian 32-bit integers.
 
     Byte-level vocabularies with the usual word pattern are run by the faster of
-    the two installed encoders, word by word: such tokens never cross a single
-    space between words. Other files are read by their own library.
+    the two installed encoders, which gives the same ids. Other files are read by
+    their own library.
     """
 
     def __init__(self, file: str):
@@ -75,28 +56,18 @@ class ByteEncoder:
             added = {t["content"]: t["id"] for t in special}
             ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in added}
             own = tiktoken.Encoding("own", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=added)
-            self.whole = lambda text: own.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-            self.first, self.later = _Ids(self.whole, ""), _Ids(self.whole, " ")
+            self.encode = lambda text: own.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
         else:
             own = tokenizers.Tokenizer.from_file(file)
-            self.whole = lambda text: np.array(own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            self.first = None
+            self.encode = lambda text: np.array(own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if self.first is None:
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        try:
-            return self.first[first] + b"".join(map(self.later.__getitem__, rest))
-        except _Uneven:
-            return self.whole(text)
+        return self.encode(text) if text else b""
 
 
 @lru_cache(maxsize=2)
 def encoder_for(file: str) -> ByteEncoder:
-    """One encoder for each worker process, so that its tasks share the loaded file and the known words."""
+    """One encoder for each worker process, so that its tasks share the loaded file."""
     return ByteEncoder(file)
 
 

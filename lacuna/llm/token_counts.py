@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,43 +20,12 @@ from pyspark.sql import functions as F
 from lacuna.session import work_dir
 
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
-CACHED_WORDS = 300_000
-_BEFORE_WORD = re.compile(r"(?<=[^ ]) (?=[^ ])")
-
-
-class PieceCounter:
-    """Counts a SentencePiece model's tokens of whole texts, word by word.
-
-    No piece of such a vocabulary has a space mark behind another character, so
-    merges never cross from a word into the space before the next one, and the
-    counts of words add up to the count of the text. Vocabularies with other
-    pieces, and with a normaliser that moves white space, are encoded whole.
-    """
-
-    def __init__(self, model_file: str):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        probe = " a  b c \n"
-        kept = self.model.decode(self.model.encode(probe)).endswith("a  b c \n")
-        self.by_word = kept and not any("▁" in p.lstrip("▁") for p in pieces)
-        self.words: dict[str, int] = {}
-
-    def count(self, texts: list[str]) -> list[int]:
-        if not self.by_word:
-            return [len(x) for x in self.model.encode(texts, num_threads=1)]
-        split = [_BEFORE_WORD.split(t) if "  " in t or t[:1] == " " or t[-1:] == " " else t.split(" ") for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        known = self.words
-        new = list({w for own in split for w in own if w not in known})
-        known.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
-        return [sum(map(known.__getitem__, own)) for own in split]
 
 
 @lru_cache(maxsize=2)
-def counter_for(model_file: str) -> PieceCounter:
-    """One counter for each worker process, so that its tasks share the loaded model and the known words."""
-    return PieceCounter(model_file)
+def model_for(file: str) -> sentencepiece.SentencePieceProcessor:
+    """One loaded model for each worker process."""
+    return sentencepiece.SentencePieceProcessor(model_file=file)
 
 
 def tokenizer_digest(model_file: str) -> str:
@@ -81,12 +49,12 @@ def count_tokens(docs: DataFrame, model_file: str, cache: str) -> DataFrame:
     missing = digested.select("_content", text.alias("text")).join(stored.select(F.col("content").alias("_content")), "_content", "left_anti")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = counter_for(model_file)
+        model = model_for(model_file)
         for batch in batches:
             own = batch.drop_duplicates("_content")
             for at in range(0, len(own), 256):
                 part = own.iloc[at : at + 256]
-                yield pd.DataFrame({"content": part["_content"], "tokenizer": version, "n_tokens": counter.count(part["text"].tolist())})
+                yield pd.DataFrame({"content": part["_content"], "tokenizer": version, "n_tokens": [len(x) for x in model.encode(part["text"].tolist(), num_threads=1)]})
 
     distinct = missing.groupBy("_content").agg(F.first("text").alias("text"))
     distinct.mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
