@@ -10,7 +10,8 @@ may share a bucket with another need to travel:
 1. Each match-length window is filed under the least half-length identifier in
    it. Neighbouring windows agree on that, which gives runs of about 100 windows.
 2. Runs equal as a whole are repeated as a whole. Runs that share the identifier
-   but differ somewhere, or may repeat within themselves, are refined to windows.
+   but differ somewhere, or may repeat within themselves, are refined to
+   parts of 16 windows, and parts that differ within their bucket to windows.
 3. Windows whose full-depth identifier occurs twice are repeated.
 """
 
@@ -27,6 +28,7 @@ from lacuna.session import cut_lineage, work_dir
 
 MATCH = 400
 HALF = MATCH // 2
+PART = 16
 CHUNK = 1 << 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -124,22 +126,56 @@ def _runs(docs: DataFrame) -> DataFrame:
     return docs.where(F.octet_length("text") >= MATCH).mapInPandas(kernel, "text_hash long, lo int, n int, filed long, whole long, folded boolean")
 
 
-def _windows(listed: DataFrame) -> DataFrame:
-    """Every single window of the runs listed beside each text."""
+def run_parts(text: bytes, los, ns, fileds) -> pd.DataFrame:
+    """Runs of a text cut into parts of up to PART windows that start equally far from their filed identifier.
 
+    ``core`` identifies the bytes that all windows of a full part have in common:
+    parts with different cores share no window. ``ids`` holds the windows' own
+    identifiers.
+    """
+    ids, full = bucket_identifiers(np.frombuffer(text, np.uint8))
+    at, anchor = [], []
+    for lo, n, filed in zip(los, ns, np.asarray(fileds, np.int64).view(np.uint64)):
+        own = np.arange(lo, lo + n)
+        marks = lo + np.flatnonzero(ids[lo : lo + n + HALF] == filed)
+        at.append(own)
+        anchor.append(marks[np.searchsorted(marks, own)])
+    filed = np.repeat(np.asarray(fileds, np.int64), ns)
+    at, anchor = np.concatenate(at), np.concatenate(anchor)
+    step = (anchor - at) // PART
+    begins = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (anchor[1:] != anchor[:-1]) | (step[1:] != step[:-1]) | (filed[1:] != filed[:-1])])
+    lo, hi = at[begins], at[np.r_[begins[1:], len(at)] - 1]
+    nearest = anchor[begins] - PART * step[begins]
+    return pd.DataFrame({
+        "lo": lo.astype(np.int32), "n": (hi - lo + 1).astype(np.int32), "filed": filed[begins], "step": step[begins].astype(np.int32),
+        "core": _refine(ids[nearest], ids[nearest - PART + 1 + HALF]).view(np.int64),
+        "whole": _refine(_refine(full[lo], full[hi]), (hi - lo).astype(np.uint64)).view(np.int64),
+        "ids": [full[x : y + 1].tobytes() for x, y in zip(lo, hi)],
+    })
+
+
+def _parts(listed: DataFrame) -> DataFrame:
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, los, ns, fileds, alone in batch[["text_hash", "text", "lo", "n", "filed", "single"]].itertuples(index=False):
-                _, full = bucket_identifiers(np.frombuffer(_bytes(text), np.uint8))
-                n = np.asarray(ns, np.int64)
-                ends = np.cumsum(n)
-                at = np.arange(ends[-1]) - np.repeat(ends - n - np.asarray(los, np.int64), n)
-                yield pd.DataFrame({
-                    "text_hash": key, "at": at.astype(np.int32), "filed": np.repeat(np.asarray(fileds, np.int64), n),
-                    "id": full[at].view(np.int64), "single": np.repeat(np.asarray(alone, bool), n),
-                })
+            for at in range(0, len(batch), 200):
+                own = [
+                    run_parts(_bytes(text), los, ns, fileds).assign(text_hash=key)
+                    for key, text, los, ns, fileds in batch[["text_hash", "text", "lo", "n", "filed"]].iloc[at : at + 200].itertuples(index=False)
+                ]
+                yield pd.concat(own, ignore_index=True)
+
+    return listed.mapInPandas(kernel, "text_hash long, lo int, n int, filed long, step int, core long, whole long, ids binary")
+
 
-    return listed.mapInPandas(kernel, "text_hash long, at int, filed long, id long, single boolean")
+def _sort_out(rows: DataFrame, bucket: list[str], payload: list[str], folded: str = "false") -> tuple[DataFrame, DataFrame]:
+    """Spans of the rows that are repeated as a whole, and one row of each kind where a bucket holds several kinds."""
+    kinds = rows.groupBy(*bucket, "whole").agg(
+        F.count(F.lit(1)).alias("found"), F.min(F.struct(*payload)).alias("first"), F.max(F.expr(folded)).alias("folded")
+    )
+    mixed = kinds.groupBy(*bucket).agg(F.count(F.lit(1)).alias("kinds"), F.max("folded").alias("folded")).where("kinds > 1 OR folded")
+    repeated = rows.join(kinds.where("found > 1").select(*bucket, "whole"), [*bucket, "whole"], "left_semi")
+    spans = repeated.select("text_hash", "lo", (F.col("lo") + F.col("n") - 1 + MATCH).alias("hi"))
+    return spans, kinds.join(mixed.select(*bucket), bucket, "left_semi").select(*bucket, "first.*")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -147,20 +183,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
     folder = work_dir(spark, "window-runs")
-    _runs(texts).write.parquet(folder)
-    runs = spark.read.parquet(folder)
-    classes = runs.groupBy("filed", "whole").agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("text_hash", "lo", "n")).alias("first"), F.max("folded").alias("folded"))
-    mixed = classes.groupBy("filed").agg(F.count(F.lit(1)).alias("kinds"), F.max("folded").alias("folded")).where("kinds > 1 OR folded").select("filed")
-    repeated = runs.join(classes.where("found > 1").select("filed", "whole"), ["filed", "whole"], "left_semi")
-    settled = repeated.select("text_hash", "lo", (F.col("lo") + F.col("n") - 1 + MATCH).alias("hi"))
-    # one run of each kind is enough to find the windows that kinds have in common
-    open_runs = classes.join(mixed, "filed", "left_semi").select("first.*", "filed", (F.col("found") == 1).alias("single"))
-    fields = ["lo", "n", "filed", "single"]
-    listed = open_runs.groupBy("text_hash").agg(F.collect_list(F.struct(*fields)).alias("r")).select("text_hash", *(F.col(f"r.{f}").alias(f) for f in fields))
-    windows = cut_lineage(_windows(texts.join(listed, "text_hash")).distinct())
+    _runs(texts).write.parquet(f"{folder}/runs")
+    whole_runs, open_runs = _sort_out(spark.read.parquet(f"{folder}/runs"), ["filed"], ["text_hash", "lo", "n"], "folded")
+    fields = ["lo", "n", "filed"]
+    listed = open_runs.groupBy("text_hash").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("r"))
+    listed = listed.select("text_hash", *(F.col(f"r.{f}").alias(f) for f in fields))
+    # copies of a text have the same runs: one of them is cut into parts
+    once = texts.groupBy("text_hash").agg(F.first("text").alias("text"))
+    _parts(once.join(listed, "text_hash")).write.parquet(f"{folder}/parts")
+    parts = spark.read.parquet(f"{folder}/parts")
+    whole_parts, open_parts = _sort_out(parts, ["filed", "step", "core"], ["text_hash", "lo", "n", "ids"])
+    windows = open_parts.select("text_hash", "filed", "lo", "ids", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
+    windows = cut_lineage(windows.select("text_hash", "filed", (F.col("lo") + F.col("i")).alias("lo"), F.expr("substring(ids, 8 * i + 1, 8)").alias("id")))
     twice = windows.groupBy("filed", "id").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select("filed", "id")
-    single = windows.where("single").join(twice, ["filed", "id"], "left_semi").select("text_hash", F.col("at").alias("lo"), (F.col("at") + MATCH).alias("hi"))
-    spans = settled.union(single).groupBy("text_hash", "lo").agg(F.max("hi").alias("hi"))
+    single = windows.join(twice, ["filed", "id"], "left_semi").select("text_hash", "lo", (F.col("lo") + MATCH).alias("hi"))
+    spans = whole_runs.union(whole_parts).union(single).groupBy("text_hash", "lo").agg(F.max("hi").alias("hi"))
     return spans.groupBy("text_hash").agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("spans"))
 
 

@@ -85,7 +85,10 @@ def _word_logits(name: str, gram_logits: np.ndarray, bias: float) -> _WordLogits
 
 
 def fit(texts: list[str], toxic: np.ndarray, epochs: int = 90, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
-    """Train embeddings and softmax jointly with full-batch Adam; classes carry equal weight."""
+    """Train embeddings and softmax jointly with full-batch Adam; classes carry equal weight.
+
+    Labels of one class only, or none, give a model that answers with that class, or not toxic.
+    """
     toxic = np.asarray(toxic, dtype=np.int64)
     bags = [Counter(w.strip(EDGE) for w in words_of(text)) for text in texts]
     seen = Counter(w for bag in bags for w in bag)

@@ -123,7 +123,7 @@ def test_quality_measures_and_verdicts(corpus, corpus_rows, nothing):
 def test_toxicity_learns_stems_and_scores_unseen_spellings(spark, corpus, corpus_rows):
     # made-up insults stand for toxic words
     pick, vocabulary = random.Random(11), prose(1, 400).split()
-    texts = [" ".join([*pick.choices(vocabulary, k=120), *([f"zorgul{'aeiou'[k // 2 % 5]}"] * (k % 2) * 2)]) for k in range(200)]
+    texts = [" ".join([*pick.choices(vocabulary, k=120), *(f"zorgul{x}" for x in pick.sample("aeiou", 3 * (k % 2)))]) for k in range(200)]
     model = toxicity.fit(texts[:160], np.arange(160) % 2)
     frame = spark.createDataFrame(list(enumerate(texts[160:])) + [(99, prose(7, 50) + " zorguly"), (98, prose(7, 50))], "doc_id long, text string")
     score = {r.doc_id: r.s for r in frame.select("doc_id", toxicity.toxicity_of(spark, "text", model).alias("s")).collect()}
@@ -131,4 +131,4 @@ def test_toxicity_learns_stems_and_scores_unseen_spellings(spark, corpus, corpus
     assert score[99] > score[98]
     scores = [r.s for r in corpus.select(toxicity.toxicity_of(spark, "text", model).alias("s")).collect()]
     assert len(scores) == len(corpus_rows) and all(0 <= s <= 1 for s in scores)
-    assert toxicity.fit([], np.array([], int)).bias == 0
+    assert toxicity.fit([], np.array([], int)).bias < 0
