@@ -16,6 +16,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -272,35 +274,27 @@ def cohort_weights(split: DataFrame, cohort: DataFrame) -> DataFrame:
 def feature_correlation(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered feature pair over training rows; NULL without variance.
 
-    One pass of sufficient statistics (count, sums, cross products) with a
-    fixed number of aggregate columns per pair; the F x F result is model-sized.
+    Features are first brought to the range 0 to 1, which leaves correlations as
+    they are and keeps large features from drowning small ones. The F x F result
+    is model-sized.
     """
-    p = len(features)
-    train = matrix.where(F.col("role") == TRAIN)
-    spark = matrix.sparkSession
+    spark, p = matrix.sparkSession, len(features)
+    schema = "feature_a string, feature_b string, corr double"
     if p == 0:
-        return spark.createDataFrame([], "feature_a string, feature_b string, corr double")
-    x = F.col("x")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(x[i]).alias(f"s{i}") for i in range(p)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
-    r = train.agg(*aggs).first()
-    n = r["n"]
-    rows = []
-    for i in range(p):
-        for j in range(p):
-            a, b = min(i, j), max(i, j)
-            corr = None
-            if n and n > 1:
-                si, sj = r[f"s{i}"], r[f"s{j}"]
-                vi = r[f"c{i}_{i}"] - si * si / n
-                vj = r[f"c{j}_{j}"] - sj * sj / n
-                cov = r[f"c{a}_{b}"] - si * sj / n
-                scale = max(1.0, abs(r[f"c{i}_{i}"]), abs(r[f"c{j}_{j}"]))
-                if vi > 1e-12 * scale and vj > 1e-12 * scale:
-                    corr = max(-1.0, min(1.0, cov / math.sqrt(vi * vj)))
-            rows.append((features[i], features[j], corr))
-    return spark.createDataFrame(rows, "feature_a string, feature_b string, corr double")
+        return spark.createDataFrame([], schema)
+    train, x = matrix.where(F.col("role") == TRAIN), F.col("x")
+    ends = train.agg(F.count(F.lit(1)).alias("n"), *(f(x[i]).alias(f"{k}{i}") for i in range(p) for k, f in (("lo", F.min), ("hi", F.max)))).first()
+    varies = [ends[f"lo{i}"] is not None and ends[f"hi{i}"] > ends[f"lo{i}"] for i in range(p)]
+    used = [i for i in range(p) if varies[i]]
+    if used:
+        scaled = F.array(*((x[i] - F.lit(ends[f"lo{i}"])) / F.lit(ends[f"hi{i}"] - ends[f"lo{i}"]) for i in used))
+        r = Correlation.corr(train.select(array_to_vector(scaled).alias("v")), "v").first()[0].toArray()
+        at = {feature: k for k, feature in enumerate(used)}
+    rows = [
+        (features[i], features[j], max(-1.0, min(1.0, float(r[at[i], at[j]]))) if varies[i] and varies[j] else None)
+        for i in range(p) for j in range(p)
+    ]
+    return spark.createDataFrame(rows, schema)
 
 
 def normalized_rmse(split: DataFrame, rmse: float) -> DataFrame:

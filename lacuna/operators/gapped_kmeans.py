@@ -72,7 +72,7 @@ def _step(centres: np.ndarray, means: np.ndarray):
 
 def _seed(rows: DataFrame, means: np.ndarray, k: int, seed: int) -> np.ndarray:
     p = len(means)
-    pool = rows.orderBy(F.xxhash64(F.lit(seed), "entity")).limit(max(64, 16 * k)).toPandas()
+    pool = rows.dropDuplicates(["x"]).orderBy(F.xxhash64(F.lit(seed), "entity")).limit(max(64, 16 * k)).toPandas()
     X = _as_matrix(pool["x"].tolist(), p)
     X = np.where(np.isnan(X), means[None, :], X)
     uniq = np.unique(X, axis=0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.operators import options, profile, runlog
 from lacuna.plans import defaults
-from lacuna.session import work_dir
+from lacuna.session import checkpoint_root, work_dir
 from lacuna.sources import catalogs
 from lacuna.sources.indicator_file import load_panel
 from lacuna.sources.runtime_json import publish_summary, read_summary
@@ -40,12 +40,13 @@ def runtime_summary_refresh(
 ) -> DataFrame:
     """Hourly job: publish the last three days' mean run time per scheme as the summary document.
 
-    ``as_of`` defaults to the moment the job starts.
+    ``as_of`` defaults to the moment the job starts. Every run replaces the
+    document at ``summary_path``, by default one fixed file on shared storage.
     """
-    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     log = _log(spark, data_dir)
     rows = runlog.mean_runtime(runlog.parse_run_log(log), as_of)
-    path = summary_path or f"{work_dir(spark, 'runtime-summary')}/time_consumption.json"
+    path = summary_path or f"{checkpoint_root(spark)}/lacuna-runtime-summary/time_consumption.json"
     publish_summary(rows, path)
     return read_summary(spark, path)
 
