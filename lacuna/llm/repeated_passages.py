@@ -11,24 +11,24 @@ may share a bucket with another need to travel:
    it. Neighbouring windows agree on that, which gives runs of about 100 windows.
 2. Runs equal as a whole are repeated as a whole. Runs that share the identifier
    but differ somewhere, or may repeat within themselves, are refined to
-   parts of 16 windows, and parts that differ within their bucket to windows.
+   parts of 34 windows, and parts that differ within their bucket to windows.
 3. Windows whose full-depth identifier occurs twice are repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.session import cut_lineage, work_dir
+from lacuna.session import work_dir
 
 MATCH = 400
 HALF = MATCH // 2
-PART = 16
+PART = 34
 CHUNK = 1 << 20
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -119,19 +119,18 @@ def _runs(docs: DataFrame) -> DataFrame:
             own = batch["text_hash"].to_numpy()
             text, lo, n, filed, whole, folded = window_runs([_bytes(t) for t in batch["text"]])
             yield pd.DataFrame({
-                "text_hash": own[text], "lo": lo.astype(np.int32), "n": n.astype(np.int32), "filed": filed.view(np.int64), "whole": whole.view(np.int64),
+                "text_hash": own[text], "lo": lo.astype(np.int32), "n": n.astype(np.int32), "bucket": filed.view(np.int64), "whole": whole.view(np.int64),
                 "folded": folded.astype(bool),
             })
 
-    return docs.where(F.octet_length("text") >= MATCH).mapInPandas(kernel, "text_hash long, lo int, n int, filed long, whole long, folded boolean")
+    return docs.where(F.octet_length("text") >= MATCH).mapInPandas(kernel, "text_hash long, lo int, n int, bucket long, whole long, folded boolean")
 
 
 def run_parts(text: bytes, los, ns, fileds) -> pd.DataFrame:
     """Runs of a text cut into parts of up to PART windows that start equally far from their filed identifier.
 
     ``core`` identifies the bytes that all windows of a full part have in common:
-    parts with different cores share no window. ``ids`` holds the windows' own
-    identifiers.
+    parts with different cores share no window.
     """
     ids, full = bucket_identifiers(np.frombuffer(text, np.uint8))
     at, anchor = [], []
@@ -140,42 +139,54 @@ def run_parts(text: bytes, los, ns, fileds) -> pd.DataFrame:
         marks = lo + np.flatnonzero(ids[lo : lo + n + HALF] == filed)
         at.append(own)
         anchor.append(marks[np.searchsorted(marks, own)])
-    filed = np.repeat(np.asarray(fileds, np.int64), ns)
     at, anchor = np.concatenate(at), np.concatenate(anchor)
     step = (anchor - at) // PART
-    begins = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (anchor[1:] != anchor[:-1]) | (step[1:] != step[:-1]) | (filed[1:] != filed[:-1])])
+    begins = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (anchor[1:] != anchor[:-1]) | (step[1:] != step[:-1])])
     lo, hi = at[begins], at[np.r_[begins[1:], len(at)] - 1]
     nearest = anchor[begins] - PART * step[begins]
     return pd.DataFrame({
-        "lo": lo.astype(np.int32), "n": (hi - lo + 1).astype(np.int32), "filed": filed[begins], "step": step[begins].astype(np.int32),
-        "core": _refine(ids[nearest], ids[nearest - PART + 1 + HALF]).view(np.int64),
+        "lo": lo.astype(np.int32), "n": (hi - lo + 1).astype(np.int32),
+        "bucket": _refine(ids[nearest], ids[nearest - PART + 1 + HALF]).view(np.int64),
         "whole": _refine(_refine(full[lo], full[hi]), (hi - lo).astype(np.uint64)).view(np.int64),
-        "ids": [full[x : y + 1].tobytes() for x, y in zip(lo, hi)],
     })
 
 
-def _parts(listed: DataFrame) -> DataFrame:
+def part_windows(text: bytes, los, ns) -> pd.DataFrame:
+    """Every window of the given parts with its full-depth identifier."""
+    _, full = bucket_identifiers(np.frombuffer(text, np.uint8))
+    at = np.concatenate([np.arange(lo, lo + n) for lo, n in zip(los, ns)])
+    return pd.DataFrame({"lo": at.astype(np.int32), "bucket": full[at].view(np.int64)})
+
+
+def _refined(texts: DataFrame, rows: DataFrame, fields: list[str], cut: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
+    """``cut`` applied to each text and its ``rows``; copies of a text have the same rows, so one of them is cut."""
+    listed = rows.groupBy("text_hash").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("r"))
+    once = texts.groupBy("text_hash").agg(F.first("text").alias("text"))
+
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
-                own = [
-                    run_parts(_bytes(text), los, ns, fileds).assign(text_hash=key)
-                    for key, text, los, ns, fileds in batch[["text_hash", "text", "lo", "n", "filed"]].iloc[at : at + 200].itertuples(index=False)
-                ]
-                yield pd.concat(own, ignore_index=True)
+                own = batch.iloc[at : at + 200].itertuples(index=False)
+                yield pd.concat([cut(_bytes(text), *values).assign(text_hash=key) for key, text, *values in own], ignore_index=True)
 
-    return listed.mapInPandas(kernel, "text_hash long, lo int, n int, filed long, step int, core long, whole long, ids binary")
+    return once.join(listed.select("text_hash", *(F.col(f"r.{f}").alias(f) for f in fields)), "text_hash").mapInPandas(kernel, f"text_hash long, {schema}")
 
 
-def _sort_out(rows: DataFrame, bucket: list[str], payload: list[str], folded: str = "false") -> tuple[DataFrame, DataFrame]:
-    """Spans of the rows that are repeated as a whole, and one row of each kind where a bucket holds several kinds."""
-    kinds = rows.groupBy(*bucket, "whole").agg(
-        F.count(F.lit(1)).alias("found"), F.min(F.struct(*payload)).alias("first"), F.max(F.expr(folded)).alias("folded")
-    )
-    mixed = kinds.groupBy(*bucket).agg(F.count(F.lit(1)).alias("kinds"), F.max("folded").alias("folded")).where("kinds > 1 OR folded")
-    repeated = rows.join(kinds.where("found > 1").select(*bucket, "whole"), [*bucket, "whole"], "left_semi")
-    spans = repeated.select("text_hash", "lo", (F.col("lo") + F.col("n") - 1 + MATCH).alias("hi"))
-    return spans, kinds.join(mixed.select(*bucket), bucket, "left_semi").select(*bucket, "first.*")
+def _sort_out(rows: DataFrame, folder: str, folded: str = "false") -> tuple[DataFrame, DataFrame]:
+    """Spans of the rows that are repeated as a whole, and one row of each kind where a bucket holds several kinds.
+
+    Most buckets hold a single row, so these go first and only the others are told apart.
+    """
+    seen = rows.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("found"), (F.expr(f"min(whole) < max(whole) OR max({folded})")).alias("mixed")
+    ).where("found > 1 OR mixed")
+    rows.join(seen.select("bucket", "mixed"), "bucket").select("text_hash", "lo", "n", "bucket", "whole", "mixed").write.parquet(folder)
+    shared = rows.sparkSession.read.parquet(folder)
+    mixed = shared.where("mixed")
+    kinds = mixed.groupBy("bucket", "whole").agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("text_hash", "lo", "n")).alias("first"))
+    repeated = mixed.join(kinds.where("found > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi")
+    spans = shared.where("NOT mixed").unionByName(repeated).select("text_hash", "lo", (F.col("lo") + F.col("n") - 1 + MATCH).alias("hi"))
+    return spans, kinds.select("bucket", "first.*")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -184,19 +195,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
     folder = work_dir(spark, "window-runs")
     _runs(texts).write.parquet(f"{folder}/runs")
-    whole_runs, open_runs = _sort_out(spark.read.parquet(f"{folder}/runs"), ["filed"], ["text_hash", "lo", "n"], "folded")
-    fields = ["lo", "n", "filed"]
-    listed = open_runs.groupBy("text_hash").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("r"))
-    listed = listed.select("text_hash", *(F.col(f"r.{f}").alias(f) for f in fields))
-    # copies of a text have the same runs: one of them is cut into parts
-    once = texts.groupBy("text_hash").agg(F.first("text").alias("text"))
-    _parts(once.join(listed, "text_hash")).write.parquet(f"{folder}/parts")
-    parts = spark.read.parquet(f"{folder}/parts")
-    whole_parts, open_parts = _sort_out(parts, ["filed", "step", "core"], ["text_hash", "lo", "n", "ids"])
-    windows = open_parts.select("text_hash", "filed", "lo", "ids", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
-    windows = cut_lineage(windows.select("text_hash", "filed", (F.col("lo") + F.col("i")).alias("lo"), F.expr("substring(ids, 8 * i + 1, 8)").alias("id")))
-    twice = windows.groupBy("filed", "id").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select("filed", "id")
-    single = windows.join(twice, ["filed", "id"], "left_semi").select("text_hash", "lo", (F.col("lo") + MATCH).alias("hi"))
+    whole_runs, open_runs = _sort_out(spark.read.parquet(f"{folder}/runs"), f"{folder}/shared-runs", "folded")
+    _refined(texts, open_runs, ["lo", "n", "bucket"], run_parts, "lo int, n int, bucket long, whole long").write.parquet(f"{folder}/parts")
+    whole_parts, open_parts = _sort_out(spark.read.parquet(f"{folder}/parts"), f"{folder}/shared-parts")
+    _refined(texts, open_parts, ["lo", "n"], part_windows, "lo int, bucket long").write.parquet(f"{folder}/windows")
+    windows = spark.read.parquet(f"{folder}/windows")
+    twice = windows.groupBy("bucket").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select("bucket")
+    single = windows.join(twice, "bucket", "left_semi").select("text_hash", "lo", (F.col("lo") + MATCH).alias("hi"))
     spans = whole_runs.union(whole_parts).union(single).groupBy("text_hash", "lo").agg(F.max("hi").alias("hi"))
     return spans.groupBy("text_hash").agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("spans"))
 
