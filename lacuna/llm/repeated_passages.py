@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.session import work_dir
+from lacuna.session import work_dir, write_stage
 
 MATCH = 400
 HALF = MATCH // 2
@@ -180,8 +180,7 @@ def _sort_out(rows: DataFrame, folder: str, folded: str = "false") -> tuple[Data
     seen = rows.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("found"), (F.expr(f"min(whole) < max(whole) OR max({folded})")).alias("mixed")
     ).where("found > 1 OR mixed")
-    rows.join(seen.select("bucket", "mixed"), "bucket").select("text_hash", "lo", "n", "bucket", "whole", "mixed").write.parquet(folder)
-    shared = rows.sparkSession.read.parquet(folder)
+    shared = write_stage(rows.join(seen.select("bucket", "mixed"), "bucket").select("text_hash", "lo", "n", "bucket", "whole", "mixed"), folder)
     mixed = shared.where("mixed")
     kinds = mixed.groupBy("bucket", "whole").agg(F.count(F.lit(1)).alias("found"), F.min(F.struct("text_hash", "lo", "n")).alias("first"))
     repeated = mixed.join(kinds.where("found > 1").select("bucket", "whole"), ["bucket", "whole"], "left_semi")
@@ -191,19 +190,17 @@ def _sort_out(rows: DataFrame, folder: str, folded: str = "false") -> tuple[Data
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(text_hash, spans) of texts with repeated bytes; spans are [lo, hi) byte ranges in order, which may overlap."""
-    spark = docs.sparkSession
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
-    folder = work_dir(spark, "window-runs")
-    _runs(texts).write.parquet(f"{folder}/runs")
-    whole_runs, open_runs = _sort_out(spark.read.parquet(f"{folder}/runs"), f"{folder}/shared-runs", "folded")
-    _refined(texts, open_runs, ["lo", "n", "bucket"], run_parts, "lo int, n int, bucket long, whole long").write.parquet(f"{folder}/parts")
-    whole_parts, open_parts = _sort_out(spark.read.parquet(f"{folder}/parts"), f"{folder}/shared-parts")
-    _refined(texts, open_parts, ["lo", "n"], part_windows, "lo int, bucket long").write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
+    folder = work_dir(docs.sparkSession, "window-runs")
+    runs = write_stage(_runs(texts), f"{folder}/runs")
+    whole_runs, open_runs = _sort_out(runs, f"{folder}/shared-runs", "folded")
+    parts = write_stage(_refined(texts, open_runs, ["lo", "n", "bucket"], run_parts, "lo int, n int, bucket long, whole long"), f"{folder}/parts")
+    whole_parts, open_parts = _sort_out(parts, f"{folder}/shared-parts")
+    windows = write_stage(_refined(texts, open_parts, ["lo", "n"], part_windows, "lo int, bucket long"), f"{folder}/windows")
     twice = windows.groupBy("bucket").agg(F.count(F.lit(1)).alias("found")).where("found > 1").select("bucket")
     single = windows.join(twice, "bucket", "left_semi").select("text_hash", "lo", (F.col("lo") + MATCH).alias("hi"))
     spans = whole_runs.union(whole_parts).union(single).groupBy("text_hash", "lo").agg(F.max("hi").alias("hi"))
-    return spans.groupBy("text_hash").agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("spans"))
+    return write_stage(spans.groupBy("text_hash").agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("spans")), f"{folder}/spans")
 
 
 def cut_spans(data: bytes, los, his) -> tuple[bytes, list[tuple[int, int]]]:
