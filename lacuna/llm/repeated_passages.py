@@ -29,7 +29,7 @@ from lacuna.session import work_dir, write_stage
 MATCH = 400
 HALF = MATCH // 2
 PART = 34
-CHUNK = 1 << 20
+CHUNK = 1 << 16
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -64,9 +64,9 @@ def _least_ahead(ids: np.ndarray) -> np.ndarray:
 
 def _folded(ids: np.ndarray, filed: np.ndarray) -> np.ndarray:
     """Which runs' shared identifiers occur twice within a short distance, so that a run may repeat within itself."""
-    marks = np.zeros(1 << 20, bool)
-    marks[filed & np.uint64(0xFFFFF)] = True
-    at = np.flatnonzero(marks[ids & np.uint64(0xFFFFF)])
+    marks = np.zeros(1 << 16, bool)
+    marks[filed.astype(np.uint16)] = True
+    at = np.flatnonzero(marks[ids.astype(np.uint16)])
     at = at[np.argsort(ids[at], kind="stable")]
     near = (ids[at[1:]] == ids[at[:-1]]) & (at[1:] - at[:-1] < MATCH)
     return np.isin(filed, ids[at[1:][near]])
@@ -126,7 +126,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     return docs.where(F.octet_length("text") >= MATCH).mapInPandas(kernel, "text_hash long, lo int, n int, bucket long, whole long, folded boolean")
 
 
-def run_parts(text: bytes, los, ns, fileds) -> pd.DataFrame:
+def run_parts(text: bytes, los, ns, fileds) -> dict[str, np.ndarray]:
     """Runs of a text cut into parts of up to PART windows that start equally far from their filed identifier.
 
     ``core`` identifies the bytes that all windows of a full part have in common:
@@ -144,21 +144,21 @@ def run_parts(text: bytes, los, ns, fileds) -> pd.DataFrame:
     begins = np.flatnonzero(np.r_[True, (at[1:] != at[:-1] + 1) | (anchor[1:] != anchor[:-1]) | (step[1:] != step[:-1])])
     lo, hi = at[begins], at[np.r_[begins[1:], len(at)] - 1]
     nearest = anchor[begins] - PART * step[begins]
-    return pd.DataFrame({
+    return {
         "lo": lo.astype(np.int32), "n": (hi - lo + 1).astype(np.int32),
         "bucket": _refine(ids[nearest], ids[nearest - PART + 1 + HALF]).view(np.int64),
         "whole": _refine(_refine(full[lo], full[hi]), (hi - lo).astype(np.uint64)).view(np.int64),
-    })
+    }
 
 
-def part_windows(text: bytes, los, ns) -> pd.DataFrame:
+def part_windows(text: bytes, los, ns) -> dict[str, np.ndarray]:
     """Every window of the given parts with its full-depth identifier."""
     _, full = bucket_identifiers(np.frombuffer(text, np.uint8))
     at = np.concatenate([np.arange(lo, lo + n) for lo, n in zip(los, ns)])
-    return pd.DataFrame({"lo": at.astype(np.int32), "bucket": full[at].view(np.int64)})
+    return {"lo": at.astype(np.int32), "bucket": full[at].view(np.int64)}
 
 
-def _refined(texts: DataFrame, rows: DataFrame, fields: list[str], cut: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
+def _refined(texts: DataFrame, rows: DataFrame, fields: list[str], cut: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
     """``cut`` applied to each text and its ``rows``; copies of a text have the same rows, so one of them is cut."""
     listed = rows.groupBy("text_hash").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("r"))
     once = texts.groupBy("text_hash").agg(F.first("text").alias("text"))
@@ -166,8 +166,10 @@ def _refined(texts: DataFrame, rows: DataFrame, fields: list[str], cut: Callable
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
-                own = batch.iloc[at : at + 200].itertuples(index=False)
-                yield pd.concat([cut(_bytes(text), *values).assign(text_hash=key) for key, text, *values in own], ignore_index=True)
+                own = batch.iloc[at : at + 200]
+                cuts = [cut(_bytes(text), *values) for _, text, *values in own.itertuples(index=False)]
+                columns = {c: np.concatenate([x[c] for x in cuts]) for c in cuts[0]}
+                yield pd.DataFrame({"text_hash": np.repeat(own["text_hash"].to_numpy(), [len(x["lo"]) for x in cuts]), **columns})
 
     return once.join(listed.select("text_hash", *(F.col(f"r.{f}").alias(f) for f in fields)), "text_hash").mapInPandas(kernel, f"text_hash long, {schema}")
 
