@@ -20,6 +20,9 @@ RUN_MARKER = "time consumed(s)="
 # Whole-record pattern: seconds text, scheme name and scheme label.
 RECORD_PATTERN = r"(?s)^.*?Time Consumed\(s\)=(.*?) .*? scheme=<Schema\.(.*?): '(.*?)'.*$"
 
+# Access text: quoted method, path and protocol, then a three-digit status.
+ACCESS_PATTERN = r'"[^"\s]+ ([^"\s]+) HTTP/[^"\s]*" ([0-9]{3})(?:[^0-9]|$)'
+
 
 def is_run_record(line: str | Column = "line") -> Column:
     line = F.col(line) if isinstance(line, str) else line
@@ -53,3 +56,13 @@ def manual_predictors(line: str | Column = "line") -> Column:
     line = F.col(line) if isinstance(line, str) else line
     listed = F.regexp_extract(line, r"(?s)manual_predictors=\[(.*?)\]", 1)
     return F.regexp_extract_all(listed, F.lit(r"'(.*?)'"), 1)
+
+
+def access_path(line: str = "line") -> Column:
+    """The requested path without its query part; empty when the line holds no access text."""
+    return F.substring_index(F.regexp_extract(line, ACCESS_PATTERN, 1), "?", 1)
+
+
+def access_status(line: str = "line") -> Column:
+    """The response status; NULL when the line holds no access text."""
+    return F.regexp_extract(line, ACCESS_PATTERN, 2).try_cast("int")

@@ -4,12 +4,14 @@ Start from the training means; then, round after round, regress every
 feature that has gaps on all the others and refill its gaps from the
 regression. Each feature's regression is a ridge least-squares fit on the
 training rows where that feature is observed, using the current fills of
-the other features. All of a round's fits come from one pass over the rows:
-each task sums, per feature, the masked Gram matrix of [x, 1]; Spark adds
-the partial sums (model-sized, features^3 numbers) and the driver solves the
-small systems. A second pass refills the gaps. Rounds stop when the largest
-change of a filled value falls under ``tol`` times the largest observed
-magnitude, or after ``max_iter`` rounds. The matrix is checkpointed every
+the other features. Features are centred and scaled by their training spread,
+so neither the ridge term nor the stopping rule follows the largest one. All
+of a round's fits come from one pass over the rows: each task sums, per
+feature, the masked Gram matrix of [x, 1]; Spark adds the sums entry by entry
+(model-sized, features^3 numbers) and the driver solves the small systems. A
+second pass refills the gaps in feature order, each from the fills just made.
+Rounds stop when no filled value changes by more than ``tol`` times its
+feature's spread, or after ``max_iter`` rounds. The matrix is checkpointed every
 round so that the lineage stays one round long.
 """
 
@@ -26,46 +28,47 @@ from pyspark.sql import types as T
 from lacuna.operators.design import TRAIN, impute_mean, train_stats
 from lacuna.session import cut_lineage
 
-_GRAM_SCHEMA = T.StructType([T.StructField("j", T.IntegerType()), T.StructField("g", T.ArrayType(T.DoubleType()))])
+_GRAM_SCHEMA = "j int, entry int, g double"
 
 
 def _matrix(values, p: int) -> np.ndarray:
     return np.array([[np.nan if v is None else v for v in r] for r in values], dtype=float).reshape(len(values), p)
 
 
-def _gram_kernel(p: int, targets: list[int]):
+def _gram_kernel(p: int, targets: list[int], mid: np.ndarray, spread: np.ndarray):
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = {j: np.zeros((p + 1) * (p + 1)) for j in targets}
         for pdf in batches:
             pdf = pdf[pdf["role"] == TRAIN]
             if len(pdf) == 0:
                 continue
-            X = _matrix(pdf["x"].tolist(), p)
+            X = (_matrix(pdf["x"].tolist(), p) - mid) / spread
             gap = np.array(pdf["filled"].tolist(), dtype=bool).reshape(len(pdf), p)
             Z = np.hstack([X, np.ones((len(X), 1))])
             for j in targets:
                 rows = Z[~gap[:, j]]
                 acc[j] += (rows.T @ rows).ravel()
-        yield pd.DataFrame({"j": list(acc), "g": [v.tolist() for v in acc.values()]})
+        size = (p + 1) * (p + 1)
+        yield pd.DataFrame({"j": np.repeat(targets, size), "entry": np.tile(np.arange(size), len(targets)), "g": np.concatenate(list(acc.values()))})
 
     return kernel
 
 
-def _refill_kernel(p: int, coefs: dict[int, np.ndarray]):
+def _refill_kernel(p: int, coefs: dict[int, np.ndarray], mid: np.ndarray, spread: np.ndarray):
     def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             X = _matrix(pdf["x"].tolist(), p)
             gap = np.array(pdf["filled"].tolist(), dtype=bool).reshape(len(pdf), p)
-            new = X.copy()
-            for j, beta in coefs.items():
+            old = (X - mid) / spread
+            new = old.copy()
+            for j, beta in sorted(coefs.items()):
                 others = [i for i in range(p) if i != j]
-                pred = X[:, others] @ beta[:-1] + beta[-1]
-                new[:, j] = np.where(gap[:, j], pred, X[:, j])
+                new[:, j] = np.where(gap[:, j], new[:, others] @ beta[:-1] + beta[-1], old[:, j])
             out = pdf.copy()
-            out["x"] = [r.tolist() for r in new]
-            out["change"] = np.abs(new - X).max(axis=1) if p else 0.0
+            out["x"] = np.where(gap, new * spread + mid, X).tolist()
+            out["change"] = np.abs(new - old).max(axis=1)
             yield out
 
     return kernel
@@ -82,35 +85,28 @@ def impute_iterative(
         return state
     counts = state.agg(*[F.sum(F.col("filled")[i].cast("int")).alias(f"g{i}") for i in range(p)]).first()
     targets = [i for i in range(p) if counts[f"g{i}"]]
-    scale = max([abs(v) for v in stats["lo"] + stats["hi"] if v is not None] or [1.0])
+    train = state.where(F.col("role") == TRAIN)
+    moments = train.agg(*[f(F.col("x")[i]).alias(f"{n}{i}") for i in range(p) for n, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
+    mid = np.array([moments[f"m{i}"] or 0.0 for i in range(p)])
+    spread = np.array([moments[f"s{i}"] or 1.0 for i in range(p)])
     schema = T.StructType(list(state.schema.fields) + [T.StructField("change", T.DoubleType())])
     for _ in range(max_iter if targets else 0):
-        grams = (
-            state.select("role", "x", "filled")
-            .mapInPandas(_gram_kernel(p, targets), _GRAM_SCHEMA)
-            .groupBy("j")
-            .agg(
-                F.aggregate(
-                    F.collect_list("g"),
-                    F.array_repeat(F.lit(0.0), (p + 1) * (p + 1)),
-                    lambda a, b: F.zip_with(a, b, lambda u, v: u + v),
-                ).alias("g")
-            )
-            .collect()
-        )
+        sums = state.select("role", "x", "filled").mapInPandas(_gram_kernel(p, targets, mid, spread), _GRAM_SCHEMA)
+        grams = {j: np.zeros((p + 1) * (p + 1)) for j in targets}
+        for r in sums.groupBy("j", "entry").agg(F.sum("g").alias("g")).collect():
+            grams[r["j"]][r["entry"]] = r["g"]
         coefs = {}
-        for r in grams:
-            j = r["j"]
-            G = np.array(r["g"]).reshape(p + 1, p + 1)
+        for j, gram in grams.items():
+            G = gram.reshape(p + 1, p + 1)
             keep = [i for i in range(p + 1) if i != j]
             A = G[np.ix_(keep, keep)]
             b = G[keep, j]
             reg = ridge * max(np.trace(A), 1.0) * np.eye(len(keep))
             reg[-1, -1] = 0.0
             coefs[j] = np.linalg.lstsq(A + reg, b, rcond=None)[0]
-        refilled = cut_lineage(state.mapInPandas(_refill_kernel(p, coefs), schema))
+        refilled = cut_lineage(state.mapInPandas(_refill_kernel(p, coefs, mid, spread), schema))
         change = refilled.agg(F.max("change")).first()[0]
         state = refilled.drop("change")
-        if change is None or change < tol * scale:
+        if change is None or change < tol:
             break
     return state

@@ -57,6 +57,19 @@ def sliding_runtime(runs: DataFrame, window: str = "3 days", slide: str = "1 hou
     )
 
 
+def service_load(log: DataFrame) -> DataFrame:
+    """Requests, errors (status 400 and above), error rate and requests a minute per UTC hour and path.
+
+    Lines equal in ts, container and text are one request that was shipped more than once.
+    """
+    access = log.select("ts", "container", "line").where(logparse.access_status().isNotNull()).distinct()
+    return (
+        access.groupBy(F.window("ts", "1 hour")["start"].alias("hour"), logparse.access_path().alias("path"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(logparse.access_status() >= 400).alias("errors"))
+        .select("*", (F.col("errors") / F.col("requests")).alias("error_rate"), (F.col("requests") / 60).alias("per_minute"))
+    )
+
+
 def runtime_estimate(summary: DataFrame, schemes: Sequence[str], default_seconds: float) -> DataFrame:
     """Seconds per requested scheme: the summary's mean, or ``default_seconds`` without one."""
     spark = summary.sparkSession

@@ -398,6 +398,17 @@ SELECT_MANUAL_SQL = _with(*_DESIGN) + """
 SELECT CAST(row_number() OVER (ORDER BY indicator) AS INTEGER) AS position, indicator FROM pruned
 """
 
+SERVICE_LOAD_SQL = r"""
+WITH access AS (
+  SELECT DISTINCT ts, container, line,
+         regexp_extract(line, '"[^"\s]+ ([^"\s]+) HTTP/[^"\s]*" ([0-9]{3})(?:[^0-9]|$)', ['path', 'status']) AS a
+  FROM run_log)
+SELECT date_trunc('hour', ts) AS hour, split_part(a.path, '?', 1) AS path, count(*) AS requests,
+       count(*) FILTER (WHERE CAST(a.status AS INTEGER) >= 400) AS errors,
+       count(*) FILTER (WHERE CAST(a.status AS INTEGER) >= 400) / count(*) AS error_rate, count(*) / 60 AS per_minute
+FROM access WHERE a.status <> '' GROUP BY ALL
+"""
+
 # Entity similarity (default request) ----------------------------------------
 
 SIM_CTE = f"""

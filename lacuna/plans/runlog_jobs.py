@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.operators import options, profile, runlog
@@ -40,17 +38,21 @@ def runtime_summary_refresh(
 ) -> DataFrame:
     """Hourly job: publish the last three days' mean run time per scheme as the summary document.
 
-    ``as_of`` defaults to the moment the job starts. Every run replaces the
-    document at ``summary_path``, by default one fixed file on shared storage.
+    ``as_of`` defaults to the log's latest timestamp, which in a live log is the
+    time of the run. Every run replaces the document at ``summary_path``, by
+    default one fixed file on shared storage.
     """
-    as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    log = _log(spark, data_dir)
-    rows = runlog.mean_runtime(runlog.parse_run_log(log), as_of)
+    rows = mean_runtime(spark, data_dir, as_of)
     path = summary_path or f"{checkpoint_root(spark)}/lacuna-runtime-summary/time_consumption.json"
     publish_summary(rows, path)
     return read_summary(spark, path)
 
 
+def service_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and error rate of every service endpoint per hour."""
+    return runlog.service_load(_log(spark, data_dir))
+
+
 def runtime_json_roundtrip(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Publish mean_runtime (default as of the log's end) as the summary document and read it back."""
     path = f"{work_dir(spark, 'runtime-roundtrip')}/time_consumption.json"
