@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lacuna.operators import options, panel as panel_ops, profile
 from lacuna.plans import defaults
 from lacuna.session import work_dir
-from lacuna.sources import catalogs
-from lacuna.sources.indicator_file import ingest, load_panel, read_panel
+from lacuna.sources import catalogs, delimited
+from lacuna.sources.indicator_file import ingest, load_panel, read_panel, write_ingest
 from lacuna.sources.tables import read_table
 
 
@@ -30,18 +30,30 @@ def panel_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_panel(spark, paths["panel"])
 
 
-def catalog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the pruned indicator and dataset catalogs; return the indicator catalog."""
-    out = out_dir or work_dir(spark, "catalog")
-    panel = _panel(spark, data_dir)
-    catalog = _catalog(spark, data_dir, panel)
+def _write_catalogs(catalog: DataFrame, datasets: DataFrame, out: str) -> DataFrame:
+    """Write the pruned indicator catalog and the datasets it uses; return the former."""
     catalog.write.mode("errorifexists").parquet(f"{out}/indicator_catalog")
-    written = spark.read.parquet(f"{out}/indicator_catalog")
-    datasets = catalogs.prune_dataset_catalog(catalogs.read_dataset_catalog(spark, data_dir), written)
-    datasets.write.mode("errorifexists").parquet(f"{out}/dataset_catalog")
+    written = catalog.sparkSession.read.parquet(f"{out}/indicator_catalog")
+    catalogs.prune_dataset_catalog(datasets, written).write.mode("errorifexists").parquet(f"{out}/dataset_catalog")
     return written.select(*catalogs.CATALOG_COLUMNS)
 
 
+def catalog_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pruned indicator and dataset catalogs; return the indicator catalog."""
+    catalog = _catalog(spark, data_dir, _panel(spark, data_dir))
+    return _write_catalogs(catalog, catalogs.read_dataset_catalog(spark, data_dir), out_dir or work_dir(spark, "catalog"))
+
+
+def csv_ingest(spark: SparkSession, indicators: str, indicator_catalog: str, dataset_catalog: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest comma-separated deliveries: write panel, quarantine and both pruned catalogs; return the written panel."""
+    out = out_dir or work_dir(spark, "csv-ingest")
+    wide, years = delimited.read_indicator_csv(spark, indicators)
+    panel = read_panel(spark, write_ingest(wide, out, years)["panel"])
+    catalog = catalogs.prune_indicator_catalog(delimited.read_indicator_catalog_csv(spark, indicator_catalog), panel)
+    _write_catalogs(catalog, delimited.read_dataset_catalog_csv(spark, dataset_catalog), out)
+    return panel
+
+
 def cohort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.filter_cohort(_panel(spark, data_dir), _cohort(spark, data_dir))
 

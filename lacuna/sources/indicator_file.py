@@ -116,13 +116,14 @@ def write_panel(panel: DataFrame, panel_path: str) -> None:
     panel.repartitionByRange("period", "entity").write.mode("errorifexists").partitionBy("period").parquet(panel_path)
 
 
-def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Ingest the wide file: write the long panel by period and the quarantined rows.
-
-    Returns the two output paths.
-    """
-    wide = read_indicator_file(spark, data_dir)
+def write_ingest(wide: DataFrame, out_dir: str, years: list[int] = YEARS) -> dict[str, str]:
+    """Write the long panel of ``wide`` by period, and its quarantined rows; returns the two output paths."""
     paths = {"panel": f"{out_dir}/panel", "quarantine": f"{out_dir}/quarantine"}
-    write_panel(panel_from_wide(wide), paths["panel"])
-    quarantine(wide).write.mode("errorifexists").parquet(paths["quarantine"])
+    write_panel(panel_from_wide(wide, years), paths["panel"])
+    quarantine(wide, years).write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
+
+
+def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """``write_ingest`` of the wide file in ``data_dir``."""
+    return write_ingest(read_indicator_file(spark, data_dir), out_dir)
