@@ -8,10 +8,11 @@ and centres are seeded k-means++-style from a bounded sample. Each round
    lower cluster),
 3. sets every centre coordinate to the mean of its members' *observed*
    values of that feature (the value that a centre and its members' filled
-   gaps settle on together); a coordinate no member observes, or an empty
-   cluster, keeps its previous value.
+   gaps settle on together); a coordinate no member observes keeps its
+   previous value, and an empty cluster moves to the row farthest from its
+   own centre.
 
-Rounds stop when no label changes (or after ``max_rounds``). The result is a
+Rounds go on until no label changes; after ``max_rounds`` the fit fails. The result is a
 fixed point: observed cells unchanged, each gap equal to its centre's
 coordinate, each row nearest its own centre, each centre the mean of its
 members' filled vectors.
@@ -41,6 +42,7 @@ _STATE_SCHEMA = T.StructType(
         T.StructField("x", T.ArrayType(T.DoubleType())),
         T.StructField("cluster", T.IntegerType()),
         T.StructField("changed", T.BooleanType()),
+        T.StructField("distance", T.DoubleType()),
     ]
 )
 
@@ -64,7 +66,10 @@ def _step(centres: np.ndarray, means: np.ndarray):
             d = ((Xh[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
             lab = d.argmin(axis=1)
             yield pd.DataFrame(
-                {"entity": pdf["entity"], "x": pdf["x"], "cluster": lab.astype("int32"), "changed": lab != prev}
+                {
+                    "entity": pdf["entity"], "x": pdf["x"], "cluster": lab.astype("int32"), "changed": lab != prev,
+                    "distance": d[np.arange(len(lab)), lab],
+                }
             )
 
     return kernel
@@ -85,8 +90,15 @@ def _seed(rows: DataFrame, means: np.ndarray, k: int, seed: int) -> np.ndarray:
     return uniq[chosen].copy()
 
 
+def _farthest(labelled: DataFrame, centres: np.ndarray, n: int) -> np.ndarray:
+    """Up to ``n`` distinct rows that lie farthest from their centres, gaps filled; none where every row is its centre."""
+    rows = labelled.where("distance > 0").orderBy(F.desc("distance"), "entity").select("x", "cluster").limit(n).toPandas()
+    own = _as_matrix(rows["x"].tolist(), centres.shape[1])
+    return np.unique(np.where(np.isnan(own), centres[rows["cluster"].to_numpy(dtype=int)], own), axis=0)
+
+
 def fit(
-    rows: DataFrame, p: int, k: int, max_rounds: int = 200, seed: int = 0, checkpoint_every: int = 5
+    rows: DataFrame, p: int, k: int, max_rounds: int = 1000, seed: int = 0, checkpoint_every: int = 5
 ) -> tuple[DataFrame, np.ndarray]:
     """Cluster ``rows`` (entity, x array<double> of length p with NULL gaps) into at most k clusters.
 
@@ -100,6 +112,7 @@ def fit(
         return spark.createDataFrame([], "entity string, cluster int, filled array<double>"), np.zeros((0, p))
     centres = _seed(rows, means, k, seed)
     state = cut_lineage(rows.select("entity", "x", F.lit(-1).cast("int").alias("cluster")))
+    held = None
     for round_no in range(max_rounds):
         labelled = state.mapInPandas(_step(centres, means), _STATE_SCHEMA)
         # reliable checkpoint every few rounds; in between the labels are kept in memory
@@ -114,11 +127,19 @@ def fit(
         for r in stats:
             new[r["cluster"], r["j"]] = r["m"]
         centres = new
-        if state.is_cached:
-            state.unpersist()
-        state = labelled.drop("changed")
-        if not any(r["moved"] for r in stats):
+        empty = sorted(set(range(len(centres))) - {r["cluster"] for r in stats})
+        far = _farthest(labelled, centres, len(empty)) if empty else centres[:0]
+        centres[empty[: len(far)]] = far
+        if held is not None:
+            held.unpersist()
+        held, state = labelled, labelled.select("entity", "x", "cluster")
+        if not len(far) and not any(r["moved"] for r in stats):
             break
+    else:
+        raise RuntimeError(f"clusters have not settled after {max_rounds} rounds")
+    # the last labels leave memory, so a fit keeps nothing cached
+    state = cut_lineage(state)
+    held.unpersist()
     k_eff = centres.shape[0]
     table = [F.array(*[F.lit(float(v)) for v in centres[c]]) for c in range(k_eff)]
     centre_of = F.array(*table)

@@ -14,21 +14,22 @@ and ``weight``; predict frames carry ``entity`` and ``x``.
   (tree, node); per (tree, node, feature) one threshold is drawn uniformly
   between the node's minimum and maximum from a hash of (seed, tree, node,
   feature); the split with the largest weighted variance reduction wins.
-  The model is two DataFrames (splits and leaves), never collected.
-  Depth is capped at 30 like MLlib's trees ("unlimited" and 100 mean 30).
+  The model is two DataFrames (splits and leaves), never collected. Without
+  a depth limit, trees grow until their leaves are pure.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.functions.quantiles import weighted_quantile
-from lacuna.session import checkpoint_root, cut_lineage
+from lacuna.session import checkpoint_root, cut_lineage, work_dir
 
 MAX_MLLIB_DEPTH = 30
 UNLIMITED = None
@@ -85,9 +86,27 @@ def forest_tree_predictions(model, rows: DataFrame) -> DataFrame:
     return out
 
 
-def forest_importances(model, features: list[str]) -> list[tuple[str, float]]:
-    imp = model.featureImportances.toArray().tolist()
-    return list(zip(features, [float(v) for v in imp]))
+def _shares(spark: SparkSession, models: list, node: str, features: list[str]) -> list[tuple[str, float]]:
+    """Each feature's share of the weighted impurity decrease summed over all splits of all trees.
+
+    MLlib scales every tree to one before it adds them up, which would count a
+    tree that gains next to nothing as much as the first. The stored nodes hold
+    the plain decrease and the weight it applies to.
+    """
+    if not models:
+        return [(f, 0.0) for f in features]
+    folder = work_dir(spark, "tree-nodes")
+    for i, model in enumerate(models):
+        model.write().save(f"{folder}/{i}")
+    nodes = spark.read.parquet(*(f"{folder}/{i}/data" for i in range(len(models)))).where(F.col(f"{node}leftChild") >= 0)
+    gain = F.sum(F.col(f"{node}gain") * F.col(f"{node}impurityStats")[0])
+    gains = {r["j"]: r["g"] for r in nodes.groupBy(F.col(f"{node}split.featureIndex").alias("j")).agg(gain.alias("g")).collect()}
+    total = sum(gains.values())
+    return [(f, gains.get(i, 0.0) / total if total > 0 else 0.0) for i, f in enumerate(features)]
+
+
+def forest_importances(spark: SparkSession, model, features: list[str]) -> list[tuple[str, float]]:
+    return _shares(spark, [model], "nodeData.", features)
 
 
 # Boosting --------------------------------------------------------------------
@@ -99,7 +118,6 @@ class BoostedModel:
     rate: float
     trees: list = field(default_factory=list)
     leaf_values: list = field(default_factory=list)
-    gains: list = field(default_factory=list)
 
 
 def _weighted_mean(df: DataFrame, col: str) -> float:
@@ -185,14 +203,8 @@ def boosted_predict(model: BoostedModel, rows: DataFrame) -> DataFrame:
     return state.select("entity", F.col("prediction").cast("double"))
 
 
-def boosted_importances(model: BoostedModel, features: list[str]) -> list[tuple[str, float]]:
-    total = [0.0] * len(features)
-    for tree in model.trees:
-        imp = tree.featureImportances.toArray().tolist()
-        for i, v in enumerate(imp):
-            total[i] += v
-    s = sum(total)
-    return list(zip(features, [v / s if s > 0 else 0.0 for v in total]))
+def boosted_importances(spark: SparkSession, model: BoostedModel, features: list[str]) -> list[tuple[str, float]]:
+    return _shares(spark, model.trees, "", features)
 
 
 # Extra trees -----------------------------------------------------------------
@@ -207,6 +219,11 @@ class ExtraTreesModel:
     keys: tuple = ()
 
 
+def _child(side) -> F.Column:
+    """Identifier of a node's child on ``side`` (0 left, 1 right): a hash of the path, so that depth has no limit."""
+    return F.xxhash64("node", side)
+
+
 def _uniform(seed: int, *cols) -> F.Column:
     """A uniform number in [0, 1) from a hash of the seed and the given columns."""
     h = F.xxhash64(F.lit(seed), *cols)
@@ -230,15 +247,13 @@ def fit_extra_trees(
     left-side sums at the drawn thresholds; the best split per node is a
     ``max_by``. With ``keys`` (for example period and target), one ensemble
     per key value grows in the same jobs: the keys simply join (tree, node)
-    in every grouping. Per-level split and range tables stay in memory and
-    the final split and leaf tables are checkpointed; row state is
-    checkpointed every few levels.
+    in every grouping. Rows, splits and leaves are checkpointed every few
+    levels and kept in memory only in between, so that neither plans nor memory
+    grow with the depth.
     """
     spark = train.sparkSession
     keys = tuple(keys)
     p = _n_features(train)
-    # node ids double per level, so depth stays within the same cap as MLlib's trees
-    max_depth = mllib_depth(depth)
     base = _with_weight(train, weighted).select(*keys, "entity", "x", "label", "weight")
     rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).withColumn(
         "node", F.lit(1).cast("long")
@@ -247,6 +262,19 @@ def fit_extra_trees(
     node_key = [*keys, "tree", "node"]
     split_parts: list[DataFrame] = []
     leaf_parts: list[DataFrame] = []
+    split_tables: list[DataFrame] = []
+    leaf_tables: list[DataFrame] = []
+    held: list[DataFrame] = []
+
+    def store_levels() -> None:
+        for parts, tables in ((split_parts, split_tables), (leaf_parts, leaf_tables)):
+            if parts:
+                tables.append(cut_lineage(reduce(DataFrame.unionByName, parts)))
+                parts.clear()
+        for frame in held:
+            frame.unpersist()
+        held.clear()
+
     level = 0
     while True:
         node_stats = [
@@ -256,12 +284,12 @@ def fit_extra_trees(
             F.count(F.lit(1)).alias("n"),
             (F.max("label") > F.min("label")).alias("impure"),
         ]
-        if level >= max_depth or p == 0:
+        if level == depth or p == 0:
             stats = rows.groupBy(*node_key).agg(*node_stats)
-            leaf_parts.append(cut_lineage(stats.select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))))
+            leaf_parts.append(stats.select(*node_key, (F.col("swy") / F.col("sw")).alias("value")))
             break
         cells = rows.select(*node_key, "label", "weight", F.posexplode("x").alias("j", "v"))
-        # kept in memory: read by the split search now and by the leaf table at the end
+        # kept in memory: read by the split search now and by the leaf table later
         ranges = cells.groupBy(*node_key, "j").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), *node_stats).persist()
         stats = ranges.where(F.col("j") == 0).drop("j", "lo", "hi")
         draw = _uniform(seed, *[F.col(k) for k in keys], F.col("tree"), F.col("node"), F.col("j"))
@@ -291,9 +319,9 @@ def fit_extra_trees(
         best = best.select(
             *node_key, F.col("b.j").alias("j"), F.col("b.thr").alias("threshold"), F.col("b.gain").alias("gain")
         ).persist()
+        held += [ranges, best]
         # one job both materialises the level's splits and tells whether any node split
         n_splits = best.count()
-        # both inputs are checkpointed, so the leaf table's lineage stays short until the final union is written
         leaf_parts.append(
             stats.join(best, node_key, "left_anti").select(*node_key, (F.col("swy") / F.col("sw")).alias("value"))
         )
@@ -301,20 +329,19 @@ def fit_extra_trees(
             break
         split_parts.append(best)
         rows = rows.join(best, node_key).withColumn(
-            "node",
-            F.col("node") * 2 + F.when(F.col("x")[F.col("j")] <= F.col("threshold"), F.lit(0)).otherwise(F.lit(1)),
+            "node", _child(F.when(F.col("x")[F.col("j")] <= F.col("threshold"), F.lit(0)).otherwise(F.lit(1)))
         ).drop("j", "threshold", "gain")
         level += 1
-        rows = cut_lineage(rows) if level % checkpoint_every == 0 else rows.persist()
+        if level % checkpoint_every == 0:
+            rows = cut_lineage(rows)
+            store_levels()
+        else:
+            held.append(rows := rows.persist())
+    store_levels()
     empty = "tree int, node long, j int, threshold double, gain double"
-    splits = split_parts[0] if split_parts else spark.createDataFrame([], empty)
-    for part in split_parts[1:]:
-        splits = splits.unionByName(part)
-    leaves = leaf_parts[0]
-    for part in leaf_parts[1:]:
-        leaves = leaves.unionByName(part)
+    splits = reduce(DataFrame.unionByName, split_tables) if split_tables else spark.createDataFrame([], empty)
     return ExtraTreesModel(
-        splits=cut_lineage(splits), leaves=cut_lineage(leaves), depth=level, trees=trees, keys=keys
+        splits=splits, leaves=reduce(DataFrame.unionByName, leaf_tables), depth=level, trees=trees, keys=keys
     )
 
 
@@ -335,7 +362,7 @@ def extra_tree_predictions(model: ExtraTreesModel, rows: DataFrame) -> DataFrame
         down = F.when(F.col("x")[F.col("j")] <= F.col("threshold"), F.lit(0)).otherwise(F.lit(1))
         state = (
             state.join(splits, node_key, "left")
-            .withColumn("node", F.when(F.col("j").isNull(), F.col("node")).otherwise(F.col("node") * 2 + down))
+            .withColumn("node", F.when(F.col("j").isNull(), F.col("node")).otherwise(_child(down)))
             .select(*keys, "entity", "x", "tree", "node")
         )
         if level % 4 == 3:

@@ -245,7 +245,7 @@ def interval_boosting(spark: SparkSession, data_dir: str, trees_n: int = 10) ->
 
 def feature_importance(spark: SparkSession, data_dir: str, model: str = "rfr", trees_n: int = 10) -> DataFrame:
     ds, _, _, _, best, _ = _best(spark, data_dir, model, trees_n)
-    rows = [(ds.target, f, float(v)) for f, v in best.importances(ds.features)]
+    rows = [(ds.target, f, float(v)) for f, v in best.importances(spark, ds.features)]
     return spark.createDataFrame(rows, "target string, feature string, importance double")
 
 
@@ -313,7 +313,7 @@ def run_two_level(
         raise ValueError(f"unknown interval {interval!r}")
     preds = cut_lineage(preds)
     merged = d.merge_predictions(design.panel, design.cohort, period, target, preds)
-    importances = best.importances(chosen) if best is not None else [(c, 0.0) for c in chosen]
+    importances = best.importances(spark, chosen) if best is not None else [(c, 0.0) for c in chosen]
     return {
         "design": design,
         "chosen": chosen,

@@ -32,7 +32,7 @@ def test_forest_laws(spark):
     mean = train.agg(F.avg("label")).first()[0]
     baseline = test.agg(F.avg((F.col("label") - F.lit(mean)) ** 2)).first()[0]
     assert _mse(pred, test) < baseline
-    imp = dict(trees.forest_importances(model, ["a", "b", "c"]))
+    imp = dict(trees.forest_importances(spark, model, ["a", "b", "c"]))
     assert max(imp, key=imp.get) == "a" and sum(imp.values()) == pytest.approx(1.0)
 
 
@@ -53,6 +53,24 @@ def test_extra_trees_fit_training_rows_exactly(spark):
     assert max(imp, key=imp.get) == "a"
 
 
+def test_extra_trees_without_limit_grow_past_thirty_levels(spark):
+    # a random threshold splits little more than the largest value off such a series
+    rows = [(f"e{i:02d}", [100.0**-i], float(i % 2), 1.0) for i in range(44)]
+    train = spark.createDataFrame(rows, "entity string, x array<double>, label double, weight double")
+    model = trees.fit_extra_trees(train, trees=1, depth=None)
+    assert model.depth > 30
+    pred = {r["entity"]: r["prediction"] for r in trees.extra_trees_predict(model, train.select("entity", "x")).collect()}
+    assert pred == {e: label for e, _, label, _ in rows}
+
+
+def test_importance_counts_late_boosting_trees_by_what_they_gain(spark):
+    # the first tree explains nearly all through a; later ones only trim small rests through b
+    rows = [(f"e{i:03d}", [float(i % 2), float(i % 7)], 100.0 * (i % 2) + 0.1 * (i % 7), 1.0) for i in range(84)]
+    train = spark.createDataFrame(rows, "entity string, x array<double>, label double, weight double")
+    model = trees.boost(train, rounds=6, depth=1, rate=1.0)
+    assert dict(trees.boosted_importances(spark, model, ["a", "b"]))["a"] > 0.99
+
+
 def test_boosting_beats_mean_and_quantile_start(spark):
     train, test = _data(spark)
     model = trees.boost(train, 10, 3)
