@@ -22,9 +22,11 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 10, site: str = "source"
     """
     lines = docs.select(F.xxhash64(site).alias("site"), F.col(site).isNotNull().alias("known"), F.explode(F.split("text", "\n")).alias("l"))
     lines = lines.where("known AND trim(l) != ''").select(F.xxhash64("l").alias("line"), "site")
+    # one row for each line and site, so that a line on every page stays small in the joins
+    sites = lines.groupBy("line", "site").agg(F.count(F.lit(1)).alias("n"))
     # a line cannot stand on more sites than it has occurrences
-    often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites).select("line")
-    sites = lines.join(often, "line", "left_semi").groupBy("line", "site").agg(F.count(F.lit(1)).alias("n"))
+    often = sites.groupBy("line").agg(F.sum("n").alias("n")).where(F.col("n") >= min_sites).select("line")
+    sites = sites.join(often, "line", "left_semi")
     spread = sites.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
     spread = spread.select("line", F.hll_sketch_estimate("sketch").alias("about"))
     sure = spread.where(F.col("about") > min_sites * (1 + MARGIN)).select("line", F.col("about").alias("sites"))
