@@ -1,7 +1,9 @@
 """Benchmark leaks found through templates.
 
 Numbers, units and names are replaced with typed placeholders, so a question
-whose parameters were changed still has the same template. Windows of five
+whose parameters were changed still has the same template. A capitalised word
+that opens a sentence may or may not be a name, so the windows around it are
+looked up both with the word and with a placeholder. Windows of five
 template words are joined by hash with those of the benchmark; what stood in
 the placeholders must then correspond one to one between item and document.
 """
@@ -27,9 +29,18 @@ UNITS = frozenset(
     "day days week weeks month months year years percent % dollar dollars euro euros pound pounds cent cents "
     "kmh km/h mph degrees celsius fahrenheit w kw kwh v hz gb mb kb".split()
 )
+#: Words that are no names where they open a sentence.
+OPENERS = frozenset(
+    "a an the this that these those each every all some any many most both no one there here it its he his she her they their "
+    "we our you your i my who whom whose what which when where why how is are was were do does did can could will would shall "
+    "should may might must has have had if in on at by for from of to with without about after before during until while as "
+    "since because and or but so then thus hence also not now today yesterday tomorrow finally first next later find calculate "
+    "compute determine estimate give given let suppose assume consider show prove explain describe define name list write "
+    "choose select solve add subtract multiply divide".split()
+)
 EDGE = ".,;:!?\"'()[]{}<>*#&|-…“”‘’«»"
-NAME, ENDS, NUMBER, UNIT, BLANK = 1, 2, 4, 8, 16
-FLAGS = 5
+NAME, ENDS, NUMBER, UNIT, BLANK, OPENER = 1, 2, 4, 8, 16, 32
+FLAGS = 6
 CACHED_WORDS = 400_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 24
@@ -50,46 +61,62 @@ class _Words(dict):
         elif plain.lower() in UNITS:
             flags |= UNIT
         if plain[:1].isupper() and plain[1:].islower():
-            flags |= NAME
+            flags |= NAME | (OPENER if plain.lower() in OPENERS else 0)
         code = xxhash.xxh64_intdigest(plain.lower().encode("utf-8", "surrogatepass"))
         value = self[raw] = (code >> FLAGS << FLAGS) | flags
         return value
 
 
-def template_windows(text: str | None, words: _Words) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Hashes of all template windows of a text, its words, and which of them are placeholders."""
+def template_windows(text: str | None, words: _Words) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray]]]:
+    """A text's words and the forms of its template, each as (hashes of all windows, which words are placeholders).
+
+    The first form takes capitalised words that open a sentence as words, the
+    second as names. Windows that say nothing, or the same as in the first form,
+    have hash 0.
+    """
     raw = (text or "").split()
     codes = np.fromiter(map(words.__getitem__, raw), np.uint64, len(raw))
     if (codes & np.uint64(BLANK)).any():
         solid = (codes & np.uint64(BLANK)) == 0
         raw, codes = [w for w, ok in zip(raw, solid) if ok], codes[solid]
     if len(raw) < WINDOW:
-        return np.array([], np.uint64), raw, np.zeros(len(raw), bool)
+        return raw, []
     has = lambda flag: (codes & np.uint64(flag)) != 0
     number, opens = has(NUMBER), np.r_[True, has(ENDS)[:-1]]
     unit = has(UNIT) & np.r_[False, number[:-1]]
-    name = has(NAME) & ~opens & ~unit
-    kinds = np.select([number, unit, name], [np.uint64(3), np.uint64(2), np.uint64(1)], codes >> np.uint64(FLAGS))
-    with np.errstate(over="ignore"):
-        mixed = (kinds ^ (kinds >> np.uint64(29))) * _STEP
-        windows = np.zeros(len(raw) - WINDOW + 1, np.uint64)
-        for k in range(WINDOW):
-            windows = (windows ^ (windows >> np.uint64(31))) * _STEP + mixed[k : len(mixed) - WINDOW + 1 + k]
-        windows = (windows ^ (windows >> np.uint64(32))) * _STEP
-    slots = number | unit | name
-    # a window of placeholders alone says nothing about the text
-    windows[np.convolve(slots, np.ones(WINDOW, int), "valid") == WINDOW] = 0
-    return windows, raw, slots
+    name = has(NAME) & ~unit
+    unclear = name & opens & ~has(OPENER)
+
+    def form(name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kinds = np.select([number, unit, name], [np.uint64(3), np.uint64(2), np.uint64(1)], codes >> np.uint64(FLAGS))
+        with np.errstate(over="ignore"):
+            mixed = (kinds ^ (kinds >> np.uint64(29))) * _STEP
+            windows = np.zeros(len(raw) - WINDOW + 1, np.uint64)
+            for k in range(WINDOW):
+                windows = (windows ^ (windows >> np.uint64(31))) * _STEP + mixed[k : len(mixed) - WINDOW + 1 + k]
+            windows = (windows ^ (windows >> np.uint64(32))) * _STEP
+        slots = number | unit | name
+        # a window of placeholders alone says nothing about the text
+        windows[np.convolve(slots, np.ones(WINDOW, int), "valid") == WINDOW] = 0
+        return windows, slots
+
+    forms = [form(name & ~opens)]
+    if unclear.any():
+        windows, slots = form(name & ~opens | unclear)
+        windows[np.convolve(unclear, np.ones(WINDOW, int), "valid") == 0] = 0
+        forms.append((windows, slots))
+    return raw, forms
 
 
 def _rows(key, text: str | None, words: _Words, wanted: np.ndarray | None) -> Iterator[tuple]:
-    windows, raw, slots = template_windows(text, words)
-    use = windows != 0
-    if wanted is not None:
-        use &= wanted[windows >> np.uint64(64 - FILTER_BITS)]
-    for at in np.flatnonzero(use):
-        own = "\t".join(raw[i].strip(EDGE).lower() for i in range(at, at + WINDOW) if slots[i])
-        yield key, int(at), int(windows[at].astype(np.int64)), own
+    raw, forms = template_windows(text, words)
+    for windows, slots in forms:
+        use = windows != 0
+        if wanted is not None:
+            use &= wanted[windows >> np.uint64(64 - FILTER_BITS)]
+        for at in np.flatnonzero(use):
+            own = "\t".join(raw[i].strip(EDGE).lower() for i in range(at, at + WINDOW) if slots[i])
+            yield key, int(at), int(windows[at].astype(np.int64)), own
 
 
 def _windows(texts: DataFrame, key: str, wanted=None) -> DataFrame:
@@ -134,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     """
     spark = docs.sparkSession
     items = _windows(benchmark.where("item_id IS NOT NULL").dropDuplicates(["item_id"]), "item_id")
-    totals = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
+    totals = items.groupBy("item_id").agg(F.countDistinct("at").alias("total"))
     places = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("place")).distinct()
     # one bit for each possible hash prefix: 2 MB whatever the benchmark holds
     bits = np.zeros(1 << FILTER_BITS, bool)
@@ -142,7 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         bits[row.place] = True
     wanted = spark.sparkContext.broadcast(zlib.compress(np.packbits(bits).tobytes(), 1))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
-    found = _windows(texts, "text_hash", wanted).dropDuplicates(["text_hash", "at"])
+    found = _windows(texts, "text_hash", wanted).dropDuplicates(["text_hash", "at", "window"])
     sides = items.select("window", "item_id", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     hits = found.join(sides, "window").groupBy("text_hash", "item_id", "item_at", "item_slots", "slots").agg(F.count(F.lit(1)).alias("n"))
     enough = hits.groupBy("text_hash", "item_id").agg(

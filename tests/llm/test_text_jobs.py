@@ -105,6 +105,16 @@ def test_leaks_are_found_with_other_parameters(spark, corpus, nothing):
     assert decontamination.remove_leaks(corpus, bench.limit(0)).count() == corpus.count()
 
 
+def test_leaks_are_found_with_other_names_at_the_start_of_sentences(spark):
+    # a made-up exercise
+    item = "Tom has 12 apples. Anna gives him 3. Peter takes 2 of them away. How many apples does Tom have now?"
+    changed = item.replace("Tom", "Carl").replace("Anna", "Maria").replace("Peter", "Hugo").replace("12", "15")
+    other = "Where is the capital of Spain?"
+    bench = spark.createDataFrame([(1, item), (2, "What is the capital of France?")], "item_id long, text string")
+    docs = spark.createDataFrame([(0, item), (1, changed), (2, f"{prose(5, 40)}: {changed}"), (3, other)], "doc_id long, text string")
+    assert [r.doc_id for r in decontamination.remove_leaks(docs, bench).collect()] == [3]
+
+
 def test_quality_measures_and_verdicts(corpus, corpus_rows, nothing):
     got = quality.quality_verdicts(corpus).collect()
     texts = {r[0]: r[1] or "" for r in corpus_rows}
