@@ -5,7 +5,9 @@ whose parameters were changed still has the same template. A capitalised word
 that opens a sentence may or may not be a name, so the windows around it are
 looked up both with the word and with a placeholder. Windows of five
 template words are joined by hash with those of the benchmark; what stood in
-the placeholders must then correspond one to one between item and document.
+the placeholders must then correspond one to one between the item and the
+document, or the stretch of the document where the item would stand: a worksheet
+may hold one item several times, each time with other parameters.
 """
 
 from __future__ import annotations
@@ -170,18 +172,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     wanted = spark.sparkContext.broadcast(zlib.compress(np.packbits(bits).tobytes(), 1))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
     found = _windows(texts, "text_hash", wanted).dropDuplicates(["text_hash", "at", "window"])
-    sides = items.select("window", "item_id", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    hits = found.join(sides, "window").groupBy("text_hash", "item_id", "item_at", "item_slots", "slots").agg(F.count(F.lit(1)).alias("n"))
-    enough = hits.groupBy("text_hash", "item_id").agg(
+    sides = items.join(totals, "item_id").select("window", "item_id", "total", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    # stretches of half an item's length, by where the item would begin, overlap by half; NULL is the whole document
+    begin = F.floor((F.col("at") - F.col("item_at")) / (F.floor(F.col("total") / 4) + 1))
+    stretches = F.explode(F.array(begin, begin - 1, F.lit(None).cast("long"))).alias("stretch")
+    hits = found.join(sides, "window").select("text_hash", "item_id", "total", stretches, "item_at", "item_slots", "slots").distinct()
+    enough = hits.groupBy("text_hash", "item_id", "total", "stretch").agg(
         F.countDistinct("item_at").alias("found"), F.collect_list(F.struct("item_at", "item_slots", "slots")).alias("hits")
     )
-    enough = enough.join(totals, "item_id").where(F.col("found") >= min_share * F.col("total"))
+    enough = enough.where(F.col("found") >= min_share * F.col("total"))
 
     def share(total: pd.Series, hits: pd.Series) -> pd.Series:
         return pd.Series([consistent_share(n, [(h["item_at"], h["item_slots"], h["slots"]) for h in own]) for n, own in zip(total, hits)], dtype="float64")
 
     scored = enough.withColumn("share", F.pandas_udf(share, "double")("total", "hits"))
-    return scored.where(F.col("share") >= min_share).select("text_hash", "item_id", "share")
+    return scored.where(F.col("share") >= min_share).groupBy("text_hash", "item_id").agg(F.max("share").alias("share"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:

@@ -115,6 +115,16 @@ def test_leaks_are_found_with_other_names_at_the_start_of_sentences(spark):
     assert [r.doc_id for r in decontamination.remove_leaks(docs, bench).collect()] == [3]
 
 
+def test_leaks_are_found_among_variants_of_one_item(spark):
+    # a made-up worksheet
+    item = "On Monday Tom buys 12 apples and Anna buys 3 pears so that Tom and Anna can share 15 fruits with Peter"
+    parts = [("Tom", "Anna", "Peter", "12", "3", "15"), ("Hugo", "Maria", "Carl", "20", "7", "27"), ("Maria", "Hugo", "Lena", "7", "20", "31"), ("Lena", "Carl", "Hugo", "3", "12", "16")]
+    variants = [" ".join(dict(zip(parts[0], p)).get(w, w) for w in item.split()) for p in parts[1:]]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(0, ". ".join(variants)), (1, ". ".join(variants[1:] * 3)), (2, prose(8, 90))], "doc_id long, text string")
+    assert [r.share for r in decontamination.find_leaks(docs, bench).collect()] == [1.0, 1.0]
+
+
 def test_quality_measures_and_verdicts(corpus, corpus_rows, nothing):
     got = quality.quality_verdicts(corpus).collect()
     texts = {r[0]: r[1] or "" for r in corpus_rows}
