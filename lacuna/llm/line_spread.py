@@ -35,12 +35,12 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 10, site: str = "source"
     return sure.union(exact.where(F.col("sites") >= min_sites))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, site: str = "source") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
     """``docs`` with cross-site lines cut from ``text``, plus ``lines_removed``.
 
-    A document of which such lines make up more than ``max_share`` of the
-    characters is a copy rather than a page with boilerplate; it stays as it is,
-    for near-duplicate removal to judge. NULL and blank texts are unchanged.
+    A document that has no other lines but blank ones is a copy rather than a
+    page with boilerplate; it stays as it is, for near-duplicate removal to
+    judge. NULL and blank texts are unchanged.
     Decisions depend on the text alone, so repeated rows are treated alike.
     """
     spread = boilerplate_lines(docs, min_sites, site)
@@ -53,7 +53,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
     kept = F.filter(own, lambda x: ~F.array_contains(F.col("_cut"), F.xxhash64(x)))
     cut = rows.join(found, "_text", "left").withColumn("kept", F.when(F.col("_cut").isNotNull(), kept))
     cut = cut.withColumn("short", F.array_join("kept", "\n"))
-    trimmed = F.coalesce(F.length("short") >= (1 - max_share) * F.length("row.text"), F.lit(False))
+    trimmed = F.coalesce(F.exists("kept", lambda x: F.trim(x) != ""), F.lit(False))
     return cut.select(
         *(
             F.when(trimmed, F.col("short")).otherwise(F.col("row.text")).alias("text") if c == "text" else F.col(f"row.`{c}`")

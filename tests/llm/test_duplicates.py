@@ -75,9 +75,11 @@ def test_lines_of_many_sites_go_and_copies_stay(spark, corpus, corpus_rows, noth
     own = "a line of its own that is long enough to keep"
     rows = [(i, f"Shared footer\n{own} {i}\n\nonce {i}", f"s{i}") for i in range(12)]
     rows += [(20 + i, "Nine sites only\n" + own, f"s{i}") for i in range(9)] + [(40 + i, "whole copy\nof a page", f"s{i}") for i in range(12)]
+    rows += [(60 + i, f"{'a long shared passage ' * 9}\nshort {i}\n", f"s{i}") for i in range(12)]
     got = {r.doc_id: r for r in line_spread.remove_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
     assert got[3].text == f"{own} 3\n\nonce 3" and got[3].lines_removed == 1
     assert got[21].text == rows[13][1] and got[45].text == "whole copy\nof a page"
+    assert got[62].text == "short 2\n" and got[62].lines_removed == 1
     same = line_spread.remove_boilerplate(corpus)
     assert same.columns == corpus.columns and Counter(r.text for r in same.collect()) == Counter(r[1] for r in corpus_rows)
     assert line_spread.remove_boilerplate(nothing).count() == 0
