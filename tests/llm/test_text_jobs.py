@@ -87,6 +87,18 @@ def test_page_text_keeps_the_article_and_drops_shared_lines(spark):
     assert page_differences.extract_text(pages.limit(0)).count() == 0
 
 
+def test_a_short_article_in_a_large_frame_loses_the_frame(spark):
+    menu = "".join(f"<div>Topic {k}</div>" for k in range(9))
+    rows = [(k, f"https://d.com/{k}", f"{menu}<div>Story {k}</div>") for k in range(4)]
+    # two pages that hold one article, and a site of two pages with a large footer element
+    rows += [(10 + k, f"https://e.com/{k}", f"<div>Home</div><div>Tale {max(k, 1)}</div><div>End {max(k, 1)}</div>") for k in range(4)]
+    rows += [(20 + k, f"https://f.com/{k}", f"<div>Start</div><div>News {k}</div><footer>{menu}</footer>") for k in range(2)]
+    got = {r.page_id: r.text for r in page_differences.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[k] for k in range(4)] == [f"Story {k}" for k in range(4)]
+    assert [got[10 + k] for k in range(4)] == [f"Tale {max(k, 1)}\n\nEnd {max(k, 1)}" for k in range(4)]
+    assert [got[20 + k] for k in range(2)] == ["News 0", "News 1"]
+
+
 def test_longest_common_subsequence():
     assert page_differences.shared_lines([1, 2, 3, 4, 5], [9, 2, 4, 3, 5]) in ({1, 2, 4}, {1, 3, 4})
     assert page_differences.shared_lines([], [1]) == set()
