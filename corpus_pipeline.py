@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lacuna.llm import decontamination, line_spread, packing, simhash, toxicity
-from lacuna.session import work_dir
+from lacuna.session import cut_lineage, work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,10 +25,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each near-duplicate group: the least id, then the least text hash; rows without an id come last."""
+    text, row = F.xxhash64("text"), F.xxhash64(*docs.columns)
+    # groups are formed by text, so that missing and repeated ids do not matter
+    groups = simhash.near_duplicate_groups(docs.select(text.alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_text"), "component_id").distinct()
+    rows = docs.select("doc_id", text.alias("_text"), row.alias("_row")).groupBy("doc_id", "_text", "_row").agg(F.count(F.lit(1)).alias("n"))
+    least = rows.groupBy("_text").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_text", "_row", "n")).alias("first"))
+    first = cut_lineage(least.join(groups, "_text").groupBy("component_id").agg(F.min("first").alias("first")).select("first._row", "first.n"))
+    keyed = docs.withColumn("_row", row)
+    # only rows that occur more than once need their texts shuffled
+    single = keyed.join(first.where("n = 1"), "_row", "left_semi")
+    repeated = keyed.join(first.where("n > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.union(repeated).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

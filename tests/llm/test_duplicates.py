@@ -7,7 +7,9 @@ from itertools import combinations
 
 import numpy as np
 
+import corpus_pipeline
 from lacuna.llm import components, line_spread, repeated_passages, simhash
+from tests.llm.conftest import prose
 
 
 def classes(nodes, links):
@@ -43,6 +45,15 @@ def test_near_duplicate_groups_match_all_pairs(corpus, corpus_rows, nothing):
     assert simhash.near_duplicate_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, nothing):
+    a, b, c, d, e = (prose(k, 90) for k in range(60, 65))
+    rows = [(2, a), (1, a), (None, a), (None, b), (None, c), (None, c), (5, d), (5, d), (5, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, got)) == Counter([(1, a), (None, b), (None, c), (5, d), (5, e)])
+    assert corpus_pipeline.drop_near_duplicates(spark, nothing, "").count() == 0
+
+
 def test_crowded_buckets_and_midpoints_link_the_same_classes(spark):
     rng = np.random.default_rng(3)
     flips = np.array([sum(1 << int(b) for b in rng.choice(64, 3, replace=False)) for _ in range(150)], np.uint64)
