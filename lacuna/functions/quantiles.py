@@ -1,4 +1,4 @@
-"""Exact weighted quantiles per group without gathering a group into one task."""
+"""Exact weighted quantiles per group without sorting or gathering a group."""
 
 from __future__ import annotations
 
@@ -7,30 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lacuna.session import cut_lineage
 
-def weighted_quantile(df: DataFrame, keys: Sequence[str], value: str, weight: str, alpha: float) -> DataFrame:
+
+def weighted_quantile(df: DataFrame, keys: Sequence[str], value: str, weight: str, alpha: float, bins: int = 1024) -> DataFrame:
     """Per group: the smallest value whose cumulative weight reaches ``alpha`` of the group's total.
 
-    The rows are sorted globally by (keys, value): a range exchange spreads a
-    large group over many tasks. Each task sums its rows per group, a small
-    table of (partition, group, weight) turns those sums into starting
-    offsets, and the running weight within a task plus its offset gives the
-    cumulative weight of every row.
+    Each pass sums the weights of a group into equal-width bins of the range
+    that still holds its quantile and keeps the one bin in which the share is
+    reached. Tasks combine these histograms before the shuffle, so a large group
+    costs no more than a small one. Least and greatest value of a range fall into
+    different bins, so every pass narrows it until one value is left.
     """
     keys = list(keys)
-    s = df.select(*keys, F.col(value).alias("_v"), F.col(weight).cast("double").alias("_w")).orderBy(*keys, "_v")
-    s = s.withColumn("_part", F.spark_partition_id())
-    s = s.withColumn("_off", F.monotonically_increasing_id())
-    per_part = s.groupBy("_part", *keys).agg(F.sum("_w").alias("_pw"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = per_part.select(
-        "_part",
-        *keys,
-        F.coalesce(F.sum("_pw").over(before), F.lit(0.0)).alias("_start"),
-        F.sum("_pw").over(whole).alias("_total"),
+    rows = df.select(*keys, F.col(value).alias("_v"), F.col(weight).cast("double").alias("_w")).where("_v IS NOT NULL AND _w > 0")
+    need = F.sum("_w") * alpha * (1 - 1e-12)
+    found = cut_lineage(
+        rows.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.lit(0.0).alias("_below"), need.alias("_need"))
     )
-    running = Window.partitionBy("_part", *keys).orderBy("_off").rowsBetween(Window.unboundedPreceding, 0)
-    cum = s.withColumn("_run", F.sum("_w").over(running)).join(offsets, ["_part", *keys])
-    reached = cum.where(F.col("_start") + F.col("_run") >= F.lit(alpha) * F.col("_total") - 1e-12)
-    return reached.groupBy(*keys).agg(F.min("_v").alias("quantile"))
+    by_bin = Window.partitionBy(*keys).orderBy("_bin")
+    while not (wide := found.where("_lo < _hi")).isEmpty():
+        place = F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins)
+        sums = (
+            rows.join(wide, keys)
+            .where("_v BETWEEN _lo AND _hi")
+            .groupBy(*keys, "_below", "_need", F.least(place, F.lit(bins - 1)).alias("_bin"))
+            .agg(F.sum("_w").alias("_w"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+            .withColumn("_run", F.col("_below") + F.sum("_w").over(by_bin))
+            .withColumn("_last", F.max("_bin").over(Window.partitionBy(*keys)))
+        )
+        reached = sums.where((F.col("_run") >= F.col("_need")) | (F.col("_bin") == F.col("_last")))
+        narrowed = reached.groupBy(*keys).agg(F.min_by(F.struct("_lo", "_hi", (F.col("_run") - F.col("_w")).alias("_below"), "_need"), "_bin").alias("_b"))
+        found = cut_lineage(found.where("_lo = _hi").unionByName(narrowed.select(*keys, "_b.*")))
+    return found.select(*keys, F.col("_lo").alias("quantile"))

@@ -11,18 +11,15 @@ never become column names.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lacuna.functions.expressions import percent
+from lacuna.operators.neighbours import fill_from_neighbours
 from lacuna.operators.panel import cohort_members, panel_entities
 
 TRAIN = "train"
@@ -149,114 +146,11 @@ def impute_mean(matrix: DataFrame, features: Sequence[str], stats: dict[str, lis
     )
 
 
-_KNN_SCHEMA = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("j", T.IntegerType()),
-        T.StructField("donor", T.StringType()),
-        T.StructField("distance", T.DoubleType()),
-        T.StructField("donor_value", T.DoubleType()),
-    ]
-)
-
-
-def _knn_block(k: int, p: int):
-    def kernel(gaps: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
-        if len(gaps) == 0 or len(donors) == 0:
-            return pd.DataFrame({f.name: [] for f in _KNN_SCHEMA.fields})
-        A = np.array([[np.nan if v is None else v for v in r] for r in gaps["s"]], dtype=float).reshape(len(gaps), p)
-        B = np.array([[np.nan if v is None else v for v in r] for r in donors["s"]], dtype=float).reshape(len(donors), p)
-        R = np.array([[np.nan if v is None else v for v in r] for r in donors["x"]], dtype=float).reshape(len(donors), p)
-        ma, mb = ~np.isnan(A), ~np.isnan(B)
-        A0, B0 = np.where(ma, A, 0.0), np.where(mb, B, 0.0)
-        shared = ma.astype(float) @ mb.T.astype(float)
-        sq = (A0**2) @ mb.T.astype(float) + ma.astype(float) @ (B0**2).T - 2 * A0 @ B0.T
-        # rounding keeps ties between equally distant donors exact
-        sq = np.round(np.maximum(sq, 0.0), 12)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            dist = np.where(shared > 0, np.sqrt(p / np.where(shared > 0, shared, 1) * sq), np.inf)
-        donor_ids = donors["entity"].to_numpy()
-        id_rank = np.argsort(np.argsort(donor_ids.astype(str), kind="stable"), kind="stable")
-        gap_ids = gaps["entity"].to_numpy()
-        out = []
-        for j in range(p):
-            need = np.nonzero(~ma[:, j])[0]
-            has = np.nonzero(mb[:, j])[0]
-            if len(need) == 0 or len(has) == 0:
-                continue
-            sub = dist[np.ix_(need, has)]
-            ranks = np.broadcast_to(id_rank[has], sub.shape)
-            order = np.lexsort((ranks, sub), axis=-1)[:, :k]
-            best = np.take_along_axis(sub, order, axis=1)
-            for r, row in enumerate(need):
-                for c, d in zip(order[r], best[r]):
-                    if np.isfinite(d):
-                        out.append((gap_ids[row], j, donor_ids[has[c]], float(d), float(R[has[c], j])))
-        return pd.DataFrame(out, columns=[f.name for f in _KNN_SCHEMA.fields])
-
-    return kernel
-
-
-def impute_knn(
-    matrix: DataFrame, features: Sequence[str], k: int = 5, block_rows: int = 2000, stats: dict[str, list] | None = None
-) -> DataFrame:
-    """Fill each gap with the mean raw value of the k nearest training rows that have the feature.
-
-    Distances use training-range scaled values over the features both rows
-    observe: sqrt(F / shared * sum of squared differences). Rows with gaps
-    are matched against donors block by block: both sides are hashed into
-    blocks of about ``block_rows``, every (gap block, donor block) pair meets
-    in one cogroup task, and each task keeps only its k best donors per gap.
-    The final k per gap is a ranking over at most k x (donor blocks)
-    candidates. Ties go to the lower donor code; a gap without a usable donor
-    takes the training mean. Returns the matrix with filled x and ``filled``.
-    """
-    p = len(features)
-    stats = stats or train_stats(matrix, p)
-    scaled = matrix.withColumn("s", minmax_scaled(matrix, stats))
-    incomplete = scaled.where(F.exists("x", lambda v: v.isNull()))
-    donors = scaled.where(F.col("role") == TRAIN)
-    n_gap = incomplete.count()
-    n_donor = donors.count()
-    if p == 0 or n_gap == 0:
-        return impute_mean(matrix, features, stats)
-    gb = max(1, math.ceil(n_gap / block_rows))
-    db = max(1, math.ceil(n_donor / block_rows))
-
-    def bucket(n: int) -> Column:
-        return F.pmod(F.xxhash64("entity"), F.lit(n)).cast("int")
-
-    gap_side = incomplete.select(
-        "entity", "s", bucket(gb).alias("gb"), F.explode(F.sequence(F.lit(0), F.lit(db - 1))).alias("db")
-    )
-    donor_side = donors.select(
-        "entity", "s", "x", bucket(db).alias("db"), F.explode(F.sequence(F.lit(0), F.lit(gb - 1))).alias("gb")
-    )
-    candidates = (
-        gap_side.groupBy("gb", "db")
-        .cogroup(donor_side.groupBy("gb", "db"))
-        .applyInPandas(_knn_block(k, p), _KNN_SCHEMA)
-    )
-    w = Window.partitionBy("entity", "j").orderBy("distance", "donor")
-    # mean of the k nearest donors per (entity, feature), gathered into one map per entity
-    fills = (
-        candidates.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= k)
-        .groupBy("entity", "j")
-        .agg(F.avg("donor_value").alias("_fill"))
-        .groupBy("entity")
-        .agg(F.map_from_entries(F.collect_list(F.struct("j", "_fill"))).alias("_fills"))
-    )
-    means = _lit_array(stats["mean"])
-    idx = F.sequence(F.lit(0), F.lit(p - 1))
-    out = matrix.join(fills, "entity", "left")
-    filled_x = F.transform(
-        idx,
-        lambda i: F.coalesce(
-            F.col("x")[i], F.try_element_at(F.col("_fills"), i), means[i]
-        ),
-    )
-    return out.withColumn("filled", F.transform("x", lambda v: v.isNull())).withColumn("x", filled_x).drop("_fills")
+def impute_knn(matrix: DataFrame, features: Sequence[str], k: int = 5, block_rows: int = 2000) -> DataFrame:
+    """Fill each gap with the mean raw value of the k nearest training rows that have the feature; adds ``filled``."""
+    if not features:
+        return impute_mean(matrix, features)
+    return fill_from_neighbours(matrix.withColumn("donor", F.col("role") == TRAIN), (), k, block_rows).drop("donor")
 
 
 def cohort_weights(split: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -1,112 +1,64 @@
-"""Chained-equation imputation of the feature matrix.
+"""Chained imputation: every feature with gaps is predicted from the others, round after round.
 
-Start from the training means; then, round after round, regress every
-feature that has gaps on all the others and refill its gaps from the
-regression. Each feature's regression is a ridge least-squares fit on the
-training rows where that feature is observed, using the current fills of
-the other features. Features are centred and scaled by their training spread,
-so neither the ridge term nor the stopping rule follows the largest one. All
-of a round's fits come from one pass over the rows: each task sums, per
-feature, the masked Gram matrix of [x, 1]; Spark adds the sums entry by entry
-(model-sized, features^3 numbers) and the driver solves the small systems. A
-second pass refills the gaps in feature order, each from the fills just made.
-Rounds stop when no filled value changes by more than ``tol`` times its
-feature's spread, or after ``max_iter`` rounds. The matrix is checkpointed every
-round so that the lineage stays one round long.
+Gaps start at the donors' means. In each round one ensemble of extremely randomised trees
+for each request and feature learns the feature from up to ``related`` others, those that
+correlate most with it, on the donor rows where it was observed. All ensembles of a round
+read the fills of the round before, so that they grow in one job. Rounds stop when no
+fill moves by more than ``tol`` of its feature's range, or after ``max_iter`` rounds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lacuna.operators.design import TRAIN, impute_mean, train_stats
+from lacuna.operators import ensembles, selection
+from lacuna.operators.neighbours import feature_stats, fill_mean
 from lacuna.session import cut_lineage
 
-_GRAM_SCHEMA = "j int, entry int, g double"
 
+def _related(rows: DataFrame, keys: list[str], related: int) -> DataFrame:
+    """(*keys, j, others): the features that predict feature j, the most correlated first."""
+    half = selection.covariances(rows, keys)
+    own = half.where("i = j").select(*keys, F.col("i").alias("j"), F.col("v").alias("own"))
+    both = half.where("i <> j")
+    both = both.unionByName(both.select(*keys, F.col("j").alias("i"), F.col("i").alias("j"), "v"))
+    # the variance of j scales all its correlations alike
+    strength = F.coalesce(F.abs(F.try_divide(F.col("v"), F.sqrt("own"))), F.lit(0.0))
+    ranked = both.join(own.withColumnRenamed("j", "i"), [*keys, "i"]).groupBy(*keys, "j").agg(F.sort_array(F.collect_list(F.struct((-strength).alias("s"), "i")))["i"].alias("o"))
+    return ranked.select(*keys, "j", F.slice("o", 1, related).alias("others"))
 
-def _matrix(values, p: int) -> np.ndarray:
-    return np.array([[np.nan if v is None else v for v in r] for r in values], dtype=float).reshape(len(values), p)
 
-
-def _gram_kernel(p: int, targets: list[int], mid: np.ndarray, spread: np.ndarray):
-    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = {j: np.zeros((p + 1) * (p + 1)) for j in targets}
-        for pdf in batches:
-            pdf = pdf[pdf["role"] == TRAIN]
-            if len(pdf) == 0:
-                continue
-            X = (_matrix(pdf["x"].tolist(), p) - mid) / spread
-            gap = np.array(pdf["filled"].tolist(), dtype=bool).reshape(len(pdf), p)
-            Z = np.hstack([X, np.ones((len(X), 1))])
-            for j in targets:
-                rows = Z[~gap[:, j]]
-                acc[j] += (rows.T @ rows).ravel()
-        size = (p + 1) * (p + 1)
-        yield pd.DataFrame({"j": np.repeat(targets, size), "entry": np.tile(np.arange(size), len(targets)), "g": np.concatenate(list(acc.values()))})
-
-    return kernel
-
-
-def _refill_kernel(p: int, coefs: dict[int, np.ndarray], mid: np.ndarray, spread: np.ndarray):
-    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = _matrix(pdf["x"].tolist(), p)
-            gap = np.array(pdf["filled"].tolist(), dtype=bool).reshape(len(pdf), p)
-            old = (X - mid) / spread
-            new = old.copy()
-            for j, beta in sorted(coefs.items()):
-                others = [i for i in range(p) if i != j]
-                new[:, j] = np.where(gap[:, j], new[:, others] @ beta[:-1] + beta[-1], old[:, j])
-            out = pdf.copy()
-            out["x"] = np.where(gap, new * spread + mid, X).tolist()
-            out["change"] = np.abs(new - old).max(axis=1)
-            yield out
-
-    return kernel
-
-
-def impute_iterative(
-    matrix: DataFrame, features: Sequence[str], max_iter: int = 10, tol: float = 1e-3, ridge: float = 1e-6
+def fill_chained(
+    rows: DataFrame, keys: Sequence[str] = (), max_iter: int = 10, tol: float = 1e-3, trees: int = 10, related: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Matrix with gaps filled by chained ridge regressions; ``filled`` marks former gaps."""
-    p = len(features)
-    stats = train_stats(matrix, p)
-    state = cut_lineage(impute_mean(matrix, features, stats))
-    if p < 2:
+    """``x`` of every request without gaps; ``filled`` marks former gaps. Other columns stay."""
+    if not keys:
+        return fill_chained(rows.withColumn("_all", F.lit(0)), ["_all"], max_iter, tol, trees, related, seed).drop("_all")
+    keys = list(keys)
+    state = cut_lineage(fill_mean(rows, keys))
+    spread = feature_stats(rows, keys).select(*keys, "spread")
+    gaps = state.select(*keys, F.posexplode("filled").alias("j", "gap")).where("gap").select(*keys, "j").distinct()
+    plan = cut_lineage(gaps.join(_related(state, keys, related), [*keys, "j"]))
+    if plan.isEmpty():
         return state
-    counts = state.agg(*[F.sum(F.col("filled")[i].cast("int")).alias(f"g{i}") for i in range(p)]).first()
-    targets = [i for i in range(p) if counts[f"g{i}"]]
-    train = state.where(F.col("role") == TRAIN)
-    moments = train.agg(*[f(F.col("x")[i]).alias(f"{n}{i}") for i in range(p) for n, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
-    mid = np.array([moments[f"m{i}"] or 0.0 for i in range(p)])
-    spread = np.array([moments[f"s{i}"] or 1.0 for i in range(p)])
-    schema = T.StructType(list(state.schema.fields) + [T.StructField("change", T.DoubleType())])
-    for _ in range(max_iter if targets else 0):
-        sums = state.select("role", "x", "filled").mapInPandas(_gram_kernel(p, targets, mid, spread), _GRAM_SCHEMA)
-        grams = {j: np.zeros((p + 1) * (p + 1)) for j in targets}
-        for r in sums.groupBy("j", "entry").agg(F.sum("g").alias("g")).collect():
-            grams[r["j"]][r["entry"]] = r["g"]
-        coefs = {}
-        for j, gram in grams.items():
-            G = gram.reshape(p + 1, p + 1)
-            keep = [i for i in range(p + 1) if i != j]
-            A = G[np.ix_(keep, keep)]
-            b = G[keep, j]
-            reg = ridge * max(np.trace(A), 1.0) * np.eye(len(keep))
-            reg[-1, -1] = 0.0
-            coefs[j] = np.linalg.lstsq(A + reg, b, rcond=None)[0]
-        refilled = cut_lineage(state.mapInPandas(_refill_kernel(p, coefs, mid, spread), schema))
-        change = refilled.agg(F.max("change")).first()[0]
-        state = refilled.drop("change")
-        if change is None or change < tol:
+    plan = plan.groupBy(*keys).agg(F.collect_list(F.struct("j", "others")).alias("plan"))
+    for _ in range(max_iter):
+        each = state.join(plan, keys).select(*keys, "entity", "donor", "x", "filled", F.inline("plan"))
+        gap = F.col("filled")[F.col("j")]
+        fit = each.where(gap | F.col("donor")).select(
+            *keys, "j", "entity", F.transform("others", lambda i: F.col("x")[i]).alias("x"), F.when(~gap, F.col("x")[F.col("j")]).alias("label"), F.lit(1.0).alias("weight")
+        )
+        grown = ensembles.grow(fit, [*keys, "j"], "etr", trees, seed=seed)
+        new = grown.groupBy(*keys, "entity", "j").agg(F.avg(F.col("values")[0]).alias("v"))
+        fills = new.groupBy(*keys, "entity").agg(F.map_from_entries(F.collect_list(F.struct("j", "v"))).alias("_fills"))
+        refilled = F.transform("x", lambda v, j: F.coalesce(F.try_element_at("_fills", j), v))
+        moved = state.join(fills, [*keys, "entity"], "left").join(spread, keys).withColumn("_new", refilled)
+        change = F.array_max(F.zip_with(F.zip_with("x", "_new", lambda a, b: F.abs(a - b)), "spread", lambda d, s: d / s))
+        moved = cut_lineage(moved.withColumn("_change", change).withColumn("x", F.col("_new")).drop("_new", "_fills", "spread"))
+        state = moved.drop("_change")
+        if (moved.agg(F.max("_change")).first()[0] or 0.0) < tol:
             break
     return state

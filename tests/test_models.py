@@ -1,4 +1,4 @@
-"""Laws of the tree models, selection and intervals on planted data."""
+"""Folds, model choice, intervals, selection and chained fills on planted data."""
 
 from __future__ import annotations
 
@@ -6,82 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lacuna.operators import modelling, selection, trees
-
-
-def _data(spark, n=80, seed=0, constant=False):
-    rng = np.random.default_rng(seed)
-    X = rng.uniform(0, 10, size=(n, 3))
-    y = np.full(n, 4.0) if constant else 3 * X[:, 0] + rng.normal(0, 0.1, n)
-    rows = [(f"e{i:03d}", [float(v) for v in X[i]], float(y[i]), 1.0 + (i % 2)) for i in range(n)]
-    df = spark.createDataFrame(rows, "entity string, x array<double>, label double, weight double")
-    return df.where(F.col("entity") < "e060"), df.where(F.col("entity") >= "e060")
-
-
-def _mse(pred, truth):
-    j = pred.join(truth, "entity")
-    return j.agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
-
-
-def test_forest_laws(spark):
-    train, test = _data(spark)
-    model = trees.fit_forest(train, 10, None)
-    pred = trees.forest_predict(model, test.select("entity", "x"))
-    lo, hi = train.agg(F.min("label"), F.max("label")).first()
-    assert all(lo <= r["prediction"] <= hi for r in pred.collect())
-    mean = train.agg(F.avg("label")).first()[0]
-    baseline = test.agg(F.avg((F.col("label") - F.lit(mean)) ** 2)).first()[0]
-    assert _mse(pred, test) < baseline
-    imp = dict(trees.forest_importances(spark, model, ["a", "b", "c"]))
-    assert max(imp, key=imp.get) == "a" and sum(imp.values()) == pytest.approx(1.0)
-
-
-def test_constant_label_is_predicted_exactly(spark):
-    train, test = _data(spark, constant=True)
-    for family in ("rfr", "gbr", "etr"):
-        fitted = modelling.fit(family, train, 5, 3)
-        assert {round(r["prediction"], 9) for r in fitted.predict(test.select("entity", "x")).collect()} == {4.0}
-
-
-def test_extra_trees_fit_training_rows_exactly(spark):
-    train, _ = _data(spark, n=30)
-    model = trees.fit_extra_trees(train, trees=3, depth=None)
-    pred = {r["entity"]: r["prediction"] for r in trees.extra_trees_predict(model, train.select("entity", "x")).collect()}
-    for r in train.collect():
-        assert pred[r["entity"]] == pytest.approx(r["label"])
-    imp = dict(trees.extra_trees_importances(model, ["a", "b", "c"]))
-    assert max(imp, key=imp.get) == "a"
-
-
-def test_extra_trees_without_limit_grow_past_thirty_levels(spark):
-    # a random threshold splits little more than the largest value off such a series
-    rows = [(f"e{i:02d}", [100.0**-i], float(i % 2), 1.0) for i in range(44)]
-    train = spark.createDataFrame(rows, "entity string, x array<double>, label double, weight double")
-    model = trees.fit_extra_trees(train, trees=1, depth=None)
-    assert model.depth > 30
-    pred = {r["entity"]: r["prediction"] for r in trees.extra_trees_predict(model, train.select("entity", "x")).collect()}
-    assert pred == {e: label for e, _, label, _ in rows}
-
-
-def test_importance_counts_late_boosting_trees_by_what_they_gain(spark):
-    # the first tree explains nearly all through a; later ones only trim small rests through b
-    rows = [(f"e{i:03d}", [float(i % 2), float(i % 7)], 100.0 * (i % 2) + 0.1 * (i % 7), 1.0) for i in range(84)]
-    train = spark.createDataFrame(rows, "entity string, x array<double>, label double, weight double")
-    model = trees.boost(train, rounds=6, depth=1, rate=1.0)
-    assert dict(trees.boosted_importances(spark, model, ["a", "b"]))["a"] > 0.99
-
-
-def test_boosting_beats_mean_and_quantile_start(spark):
-    train, test = _data(spark)
-    model = trees.boost(train, 10, 3)
-    mean = train.agg(F.avg("label")).first()[0]
-    baseline = test.agg(F.avg((F.col("label") - F.lit(mean)) ** 2)).first()[0]
-    assert _mse(trees.boosted_predict(model, test.select("entity", "x")), test) < baseline
-    q = trees.boost(train, 0, 3, loss="quantile", alpha=0.5)
-    pdf = train.toPandas().sort_values("label")
-    cum = pdf["weight"].cumsum()
-    expect = pdf["label"].to_numpy()[np.argmax(cum.to_numpy() >= 0.5 * pdf["weight"].sum())]
-    assert q.init == pytest.approx(expect)
+from lacuna.operators import ensembles, modelling, selection
+from lacuna.operators.design import impute_mean
+from lacuna.operators.iterative import fill_chained
+from tests.test_ensembles import planted, rows_of
 
 
 def test_interval_forest_example(spark):
@@ -91,9 +19,9 @@ def test_interval_forest_example(spark):
 
 
 def test_folds_are_contiguous(spark):
-    train, _ = _data(spark, n=13)
-    folds = [r["fold"] for r in modelling.with_folds(train.where(F.col("entity") < "e013"), 5).orderBy("entity").collect()]
-    assert folds == [0, 0, 0, 1, 1, 1, 2, 2, 2, 3, 3, 4, 4]
+    rows = spark.createDataFrame([(k, f"e{i:02d}", 1.0) for k, n in (("a", 13), ("b", 3)) for i in range(n)] + [("a", "x", None)], "k string, entity string, label double")
+    folds = modelling.with_folds(rows, 5, ["k"]).orderBy("k", "entity").collect()
+    assert [r["fold"] for r in folds] == [0, 0, 0, 1, 1, 1, 2, 2, 2, 3, 3, 4, 4, None, 0, 1, 2]
 
 
 def test_bootstrap_interval_shape(spark):
@@ -104,31 +32,77 @@ def test_bootstrap_interval_shape(spark):
     assert rows["B"]["upper"] - rows["B"]["lower"] == pytest.approx(rows["A"]["upper"] - rows["A"]["lower"])
 
 
+def test_best_depth_has_the_least_error_over_folds(spark):
+    rows, truth = planted(spark)
+    rows = rows.withColumn("k", F.lit("a")).union(rows.withColumn("k", F.lit("b")).withColumn("label", F.col("label") * 2))
+    fits = modelling.fit_requests(rows, ["k"], "all", trees=3)
+    for k in "ab":
+        table = {(r["family"], r["depth"]): r for r in fits.candidates.where(F.col("k") == k).collect()}
+        assert len(table) == 15 and sum(r["best"] for r in table.values()) == 1
+        best = next(r for r in table.values() if r["best"])
+        assert best["mse"] == min(r["mse"] for r in table.values()) and best["rmse"] == pytest.approx(best["mse"] ** 0.5)
+    # the held-out error of one candidate, from fits on each fold's rest
+    folded = modelling.with_folds(rows.where("k = 'a'"), 5)
+    errors = []
+    for fold in range(5):
+        own = folded.withColumn("label", F.when(F.col("fold") != fold, F.col("label"))).where(f"fold IS NOT NULL").drop("fold")
+        got = ensembles.grow(own, (), "rfr", 3, (5,)).groupBy("entity").agg(F.avg(F.col("values")[0]).alias("p")).collect()
+        errors.append(np.mean([(r["p"] - truth[int(r["entity"][1:])]) ** 2 for r in got]))
+    table = {(r["family"], r["depth"]): r["mse"] for r in fits.candidates.where("k = 'a'").collect()}
+    assert table["rfr", 5] == pytest.approx(np.mean(errors))
+    importances = {(r["k"], r["feature"]): r["importance"] for r in fits.importances.collect()}
+    assert len(importances) == 6 and importances["a", 0] > 0.5
+    assert sum(v for (k, _), v in importances.items() if k == "a") == pytest.approx(1.0)
+
+
+def test_every_interval_surrounds_the_planted_line(spark):
+    rows, truth = planted(spark)
+    for model, interval in (("rfr", "quantile"), ("gbr", "quantile"), ("gbr", "bootstrap")):
+        got = modelling.fit_requests(rows, (), model, 30, interval).predictions.toPandas().set_index("entity")
+        assert len(got) == 20 and got.notna().all().all()
+        inside = [got.loc[f"e{i:03d}", "lower"] <= truth[i] <= got.loc[f"e{i:03d}", "upper"] for i in range(60, 80)]
+        assert np.mean(inside) >= 0.6, (model, interval)
+
+
+def test_residuals_cover_every_training_row_once(spark):
+    rows, truth = planted(spark)
+    rows = rows.withColumn("k", F.lit(1))
+    best = modelling.fit_requests(rows, ["k"], "rfr", 3, None).choices
+    got = modelling.out_of_fold_residuals(rows, best, ["k"], 3).collect()
+    assert sorted(r["entity"] for r in got) == [f"e{i:03d}" for i in range(60)]
+    assert 0 < np.mean([r["residual"] ** 2 for r in got]) < truth[:60].var() / 4
+
+
+def _request(spark, X, y):
+    rows = rows_of(spark, X, y).withColumn("donor", F.lit(True)).withColumn("k", F.lit(0))
+    codes = spark.createDataFrame([(0, [f"f{i}" for i in range(X.shape[1])])], "k int, codes array<string>")
+    return rows, codes
+
+
 def test_selection_recovers_planted_feature(spark):
     rng = np.random.default_rng(1)
     X = rng.uniform(0, 1, size=(60, 5))
-    y = 5 * X[:, 2]
-    rows = [(f"e{i}", "train", float(y[i]), [float(v) for v in X[i]]) for i in range(60)]
-    m = spark.createDataFrame(rows, "entity string, role string, label double, x array<double>")
-    kept = selection.select_rfe(m, ["f0", "f1", "f2", "f3", "f4"], n=2, trees_n=20)
-    assert "f2" in kept and len(kept) == 2
-    Xp = X.copy()
-    Xp[:, 4] *= 100  # the widest feature dominates the first component
-    rows = [(f"e{i}", "train", 0.0, [float(v) for v in Xp[i]]) for i in range(60)]
-    m = spark.createDataFrame(rows, "entity string, role string, label double, x array<double>")
-    assert selection.select_pca(m, ["f0", "f1", "f2", "f3", "f4"], 1) == ["f4"]
-
-
-def test_grid_search_reuses_identical_depths(spark):
-    train, _ = _data(spark, n=40)
-    table, best, rmse = modelling.grid_search(train, "rfr", trees_n=3, folds=3)
-    rows = table.orderBy(F.col("depth").asc_nulls_last()).collect()
-    assert [r["depth"] for r in rows] == [5, 10, 20, 100, None]
-    flagged = [r for r in rows if r["best"]]
-    assert len(flagged) == 1 and flagged[0]["mse"] == min(r["mse"] for r in rows)
-    assert rmse == pytest.approx(flagged[0]["mse"] ** 0.5)
-    # depth 100 and unlimited both run as MLlib's maximum depth: the same forest
-    assert rows[3]["mse"] == rows[4]["mse"]
-    held = modelling.with_folds(train, 3)
-    direct = modelling._fold_scores("rfr", (20,), held, 0, 3, True)[20]
-    assert modelling._fold_scores("rfr", (20, 100), held, 0, 3, True)[20] == pytest.approx(direct)
+    rows, codes = _request(spark, X, 5 * X[:, 2])
+    kept = selection.eliminate(rows, codes, ["k"], n=2, trees=20).first()["keep"]
+    assert 2 in kept and len(kept) == 2
+    X[:, 4] *= 100  # the widest feature dominates the first component
+    rows, codes = _request(spark, X, np.zeros(60))
+    assert selection.by_loadings(rows, codes, ["k"], 1).first()["keep"] == [4]
+
+
+def test_chained_trees_follow_a_bent_relation(spark):
+    # b is the square of a; no straight line through the other features can fill it
+    rng = np.random.default_rng(5)
+    a = rng.uniform(-3, 3, 200)
+    truth = np.stack([a, a**2, rng.uniform(0, 1, 200)], axis=1)
+    gap = rng.random(200) < 0.2
+    X = [[float(v[0]), None if g else float(v[1]), float(v[2])] for v, g in zip(truth, gap)]
+    m = spark.createDataFrame([(f"e{i:03d}", "train", x) for i, x in enumerate(X)], "entity string, role string, x array<double>")
+    got = fill_chained(m.withColumn("donor", F.lit(True))).collect()
+    error = np.mean([(r["x"][1] - truth[int(r["entity"][1:]), 1]) ** 2 for r in got if r["filled"][1]])
+    A = np.c_[truth[:, [0, 2]], np.ones(200)]
+    line = A @ np.linalg.lstsq(A[~gap], truth[~gap, 1], rcond=None)[0]
+    assert error < ((line - truth[:, 1])[gap] ** 2).mean() / 20
+    assert all(r["x"][0] == truth[int(r["entity"][1:]), 0] for r in got)
+    mean = {r["entity"]: r["filled"] for r in impute_mean(m, ["a", "b", "c"]).collect()}
+    assert {r["entity"]: r["filled"] for r in got} == mean
