@@ -34,15 +34,15 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
+def mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return h ^ (h >> np.uint64(31))
 
 
-def words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and text of every word in texts that lie behind one another and end at ``ends``."""
-    letter = ~_SPACE[data]
+def words_of(data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte, end and text of every word in texts that lie behind one another and end at ``ends``; ``gaps`` marks the bytes between words."""
+    letter = ~gaps[data]
     opens, closes = letter.copy(), letter.copy()
     opens[1:] &= ~letter[:-1]
     closes[:-1] &= ~letter[1:]
@@ -54,7 +54,7 @@ def words_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers)]
     # dividing by the power at its first byte gives a word the same hash wherever it stands
     back = np.cumprod(np.full(len(data), _BACK))
-    return _mix((sums[hi] - sums[lo]) * back[lo]), lo, np.searchsorted(ends, lo, side="right")
+    return mix((sums[hi] - sums[lo]) * back[lo]), lo, hi, np.searchsorted(ends, lo, side="right")
 
 
 def seeds_and_passages(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,10 +65,10 @@ def seeds_and_passages(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray,
     n = len(words) - SEED + 1
     anchor = np.zeros(n, np.uint64)
     for i in range(SEED):
-        anchor = _mix(anchor + words[i : i + n] * _STEP)
+        anchor = mix(anchor + words[i : i + n] * _STEP)
     whole = text[: len(words) - PASSAGE + 1] == text[PASSAGE - 1 :]
     m = len(whole)
-    passage = _mix(_mix(anchor[:m] * _STEP + anchor[SEED : SEED + m]) * _STEP + anchor[AHEAD - 1 : AHEAD - 1 + m])
+    passage = mix(mix(anchor[:m] * _STEP + anchor[SEED : SEED + m]) * _STEP + anchor[AHEAD - 1 : AHEAD - 1 + m])
     least, at = anchor[:m].copy(), np.arange(m)
     for i in range(1, AHEAD):
         ahead = anchor[i : i + m]
@@ -77,7 +77,7 @@ def seeds_and_passages(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray,
     return anchor, np.unique(at[whole]), passage, whole
 
 
-def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def chunks_of(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first text, bytes, ends of the texts) for groups of texts of about CHUNK bytes."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
@@ -99,8 +99,8 @@ def _places(text: np.ndarray) -> np.ndarray:
 def _seed_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc, mark_of = batch["doc"].to_numpy(), batch["g"].to_numpy()
-        for first, data, ends in _chunks(batch["text"]):
-            words, _, text = words_of(data, ends)
+        for first, data, ends in chunks_of(batch["text"]):
+            words, _, _, text = words_of(data, ends)
             anchor, seeds, _, _ = seeds_and_passages(words, text)
             yield pa.record_batch({
                 "doc": pa.array(doc[first + text[seeds]]), "g": pa.array(mark_of[first + text[seeds]]), "at": pa.array(_places(text)[seeds].astype(np.int32)), "seed": pa.array(anchor[seeds].view(np.int64))
@@ -113,8 +113,8 @@ def _passage_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         doc, mark_of, marks = batch["doc"].to_numpy(), batch["g"].to_numpy(), batch["marks"]
         ends_of = np.r_[0, np.cumsum(marks.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
         mark, early = (marks.flatten().field(f).to_numpy(zero_copy_only=False) for f in ("at", "early"))
-        for first, data, ends in _chunks(batch["text"]):
-            words, _, text = words_of(data, ends)
+        for first, data, ends in chunks_of(batch["text"]):
+            words, _, _, text = words_of(data, ends)
             _, _, passage, whole = seeds_and_passages(words, text)
             n = len(passage)
             if not n:
