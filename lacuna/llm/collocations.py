@@ -4,10 +4,11 @@ Every word opens one window of up to LONGEST words, which stand in columns of th
 and are padded where the piece of text ends. Only these longest windows are counted;
 a ROLLUP over the columns then sums them to the counts of all shorter phrases.
 
-Most windows are rare, and no phrase can be more frequent than the pairs in it. A first
-pass therefore counts word pairs in a table of CELLS cells. Cells are shared, so that a
-count can only come out too high: windows end before a pair that stays under the least
-count, and no frequent phrase is lost. The table's size does not depend on the corpus.
+Most windows are rare, and no phrase can be more frequent than its words and the pairs in
+it. A first pass therefore counts words and pairs in a table of CELLS cells. Cells are
+shared, so that a count can only come out too high: windows end before a pair that stays
+under the least count, rare words are counted together, and no frequent phrase is lost.
+The table's size does not depend on the corpus.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ _GAP[[*b" \t"]] = True
 
 
 def _pairs(data: np.ndarray, ends: np.ndarray):
-    """Lower-cased bytes; hash, start, end and text of every word; cell of each word with its successor, and whether both share a piece."""
+    """Lower-cased bytes; hash, start, end and text of every word; cells of the words, cells of each with its successor, and whether both share a piece."""
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     word, lo, hi, text = words_of(data, ends, _GAP)
     piece = np.cumsum(_BREAK[data], dtype=np.int64)[lo]
     joined = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    cell = (mix(word[:-1] * np.uint64(3) + word[1:]) >> np.uint64(40)).astype(np.int64) % CELLS
-    return data, word, lo, hi, text, cell, joined
+    single, pair = ((mix(h) >> np.uint64(40)).astype(np.int64) % CELLS for h in (word, word[:-1] * np.uint64(3) + word[1:]))
+    return data, word, lo, hi, text, single, pair, joined
 
 
 def _table_kernel(least: int):
@@ -48,8 +49,8 @@ def _table_kernel(least: int):
         table = np.zeros(CELLS, np.uint8)
         for batch in batches:
             for _, data, ends in chunks_of(batch["text"]):
-                *_, cell, joined = _pairs(data, ends)
-                used, n = np.unique(cell[joined], return_counts=True)
+                *_, single, pair, joined = _pairs(data, ends)
+                used, n = np.unique(np.r_[single, pair[joined]], return_counts=True)
                 table[used] = np.minimum(table[used] + n, least)
         blocks = table.reshape(-1, BLOCK)
         used = np.flatnonzero(blocks.any(axis=1))
@@ -59,8 +60,8 @@ def _table_kernel(least: int):
     return count
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits of the cells whose pairs may reach ``least`` (at most 255) occurrences."""
+def frequent_cells(texts: DataFrame, least: int) -> np.ndarray:
+    """Bits of the cells whose words and pairs may reach ``least`` (at most 255) occurrences."""
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         total = np.zeros(BLOCK, np.int64)
@@ -77,19 +78,21 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def _window_kernel(shared):
+    def frequent(cell: np.ndarray) -> np.ndarray:
+        return (shared.value[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in batches:
             code = batch["lang"].dictionary_encode()
             langs, names = code.indices.to_numpy(), code.dictionary
             for first, data, ends in chunks_of(batch["text"]):
-                data, word, lo, hi, text, cell, joined = _pairs(data, ends)
+                data, word, lo, hi, text, single, pair, joined = _pairs(data, ends)
                 if not len(word):
                     continue
                 n = len(word)
-                open_ = np.r_[joined & ((bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0), np.zeros(LONGEST, bool)]
-                reach, key = np.ones(n, np.int64), word + langs[first + text].astype(np.uint64)
-                going = np.ones(n, bool)
+                open_ = np.r_[joined & frequent(pair), np.zeros(LONGEST, bool)]
+                going = frequent(single)
+                reach, key = going.astype(np.int64), np.where(going, word, np.uint64(0)) + langs[first + text].astype(np.uint64)
                 for k in range(1, LONGEST):
                     going &= open_[k - 1 : k - 1 + n]
                     reach += going
@@ -111,7 +114,7 @@ def _window_kernel(shared):
 def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, n) with all word occurrences, and (lang, words, a) for phrases of 1 to LONGEST words with at least ``least``."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_cells(texts, least))
     windows = texts.mapInArrow(_window_kernel(shared), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
     # level 2^k - 1 leaves out the last k columns; a padded last column belongs to a shorter phrase
