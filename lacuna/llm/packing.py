@@ -56,13 +56,22 @@ class ByteEncoder:
             added = {t["content"]: t["id"] for t in special}
             ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in added}
             own = tiktoken.Encoding("own", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=added)
-            self.encode = lambda text: own.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+            self.fast = own.encode_to_numpy
         else:
-            own = tokenizers.Tokenizer.from_file(file)
-            self.encode = lambda text: np.array(own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            self.fast = None
+        self.file, self.slow = file, None
 
     def __call__(self, text: str | None) -> bytes:
-        return self.encode(text) if text else b""
+        if not text:
+            return b""
+        if self.fast:
+            try:
+                return self.fast(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+            except ValueError:
+                # its pattern search gives up on white space of about a million characters
+                pass
+        self.slow = self.slow or tokenizers.Tokenizer.from_file(self.file)
+        return np.array(self.slow.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

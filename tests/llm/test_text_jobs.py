@@ -164,3 +164,15 @@ def test_toxicity_learns_stems_and_scores_unseen_spellings(spark, corpus, corpus
     scores = [r.s for r in corpus.select(toxicity.toxicity_of(spark, "text", model).alias("s")).collect()]
     assert len(scores) == len(corpus_rows) and all(0 <= s <= 1 for s in scores)
     assert toxicity.fit([], np.array([], int)).bias < 0
+
+
+def test_packing_takes_long_white_space(tokenizer_dir):
+    import numpy as np
+    import tokenizers
+
+    from lacuna.llm.packing import ByteEncoder
+
+    file = f"{tokenizer_dir}/byte_bpe_50k.json"
+    encode, own = ByteEncoder(file), tokenizers.Tokenizer.from_file(file)
+    for text in (" " * 1_000_000 + "end", "\n" * 1_000_000):
+        assert np.frombuffer(encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
