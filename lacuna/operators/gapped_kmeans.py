@@ -98,12 +98,13 @@ def _farthest(labelled: DataFrame, centres: np.ndarray, n: int) -> np.ndarray:
 
 
 def fit(
-    rows: DataFrame, p: int, k: int, max_rounds: int = 1000, seed: int = 0, checkpoint_every: int = 5
+    rows: DataFrame, p: int, k: int, max_rounds: int = 200, seed: int = 0, checkpoint_every: int = 5
 ) -> tuple[DataFrame, np.ndarray]:
     """Cluster ``rows`` (entity, x array<double> of length p with NULL gaps) into at most k clusters.
 
     Returns (entity, cluster, filled) with clusters numbered from 0 by
-    smallest member entity, and the final centres.
+    smallest member entity, and the final centres. Rounds end when no label
+    changes, or after ``max_rounds``.
     """
     spark = rows.sparkSession
     means_row = rows.agg(*[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(p)]).first() if p else []
@@ -134,9 +135,14 @@ def fit(
             held.unpersist()
         held, state = labelled, labelled.select("entity", "x", "cluster")
         if not len(far) and not any(r["moved"] for r in stats):
-            break
-    else:
-        raise RuntimeError(f"clusters have not settled after {max_rounds} rounds")
+            # ties go to the lower cluster, so the final numbers must hold before rows settle
+            first = {r["cluster"]: r["e"] for r in labelled.groupBy("cluster").agg(F.min("entity").alias("e")).collect()}
+            order = sorted(range(len(centres)), key=lambda c: (c not in first, first.get(c, "")))
+            if order == list(range(len(centres))):
+                break
+            centres = centres[order]
+            place = F.array(*(F.lit(order.index(c)) for c in range(len(order))))
+            state = state.withColumn("cluster", place[F.col("cluster")])
     # the last labels leave memory, so a fit keeps nothing cached
     state = cut_lineage(state)
     held.unpersist()
