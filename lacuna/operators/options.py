@@ -58,7 +58,7 @@ def predictor_options(eligible: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per period and eligible target, the other eligible predictors with a 'name-dimension' label."""
     named = first_names(catalog).select(
         F.col("indicator").alias("predictor"),
-        F.concat_ws("-", "name", "dimension").alias("label"),
+        F.concat("name", F.lit("-"), F.coalesce("dimension", F.lit(""))).alias("label"),
     )
     predictors = _predictors(eligible).withColumnRenamed("indicator", "predictor").join(named, "predictor")
     targets = _targets(eligible).withColumnRenamed("indicator", "target")

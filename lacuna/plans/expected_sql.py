@@ -172,7 +172,7 @@ WHERE e.role = 'target'
 """
 
 PREDICTOR_OPTIONS_SQL = _with(PANEL_CTE, CATALOG_CTE, MISSINGNESS_CTE) + """
-SELECT t.period, t.indicator AS target, p.indicator AS predictor, concat_ws('-', f.name, f.dimension) AS label
+SELECT t.period, t.indicator AS target, p.indicator AS predictor, f.name || '-' || coalesce(f.dimension, '') AS label
 FROM eligible t JOIN eligible p ON t.period = p.period AND p.role = 'predictor' AND p.indicator <> t.indicator
 JOIN first_names f ON p.indicator = f.indicator
 WHERE t.role = 'target'

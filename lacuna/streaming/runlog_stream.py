@@ -8,11 +8,11 @@ own output instead of adding to it.
 
 * :func:`start_run_records` appends parsed run records to a Parquet table
   (the file sink's commit log makes each batch visible exactly once).
-* :func:`start_sliding_runtime` keeps three-day windows that slide by one
-  hour per scheme. Lines may arrive days after their ``ts``; the watermark
-  allows ``lateness`` (three days) so every such line still lands in its
-  windows. Each micro-batch writes the windows it changed under its batch
-  id; :func:`read_sliding_runtime` keeps the newest version of each window.
+* :func:`start_sliding_runtime` adds up the records of each hour and scheme,
+  and :func:`read_sliding_runtime` puts the three-day windows together from
+  these sums. The stream itself keeps no state, so a line counts however late
+  it arrives, and a record is stored once instead of in 72 windows.
+  :func:`merge_hourly_sums` folds many small batches into one table.
 """
 
 from __future__ import annotations
@@ -58,50 +58,45 @@ def start_sliding_runtime(
     source: str,
     table_path: str,
     checkpoint: str,
-    window: str = "3 days",
-    slide: str = "1 hour",
-    lateness: str = "3 days",
     available_now: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Maintain per-scheme sliding-window run counts and mean seconds in ``table_path``."""
+    """Add up the run records of every UTC hour and scheme in ``table_path``, from which all windows are read."""
     runs = parse_run_log(read_log_stream(spark, source, files_per_batch))
-    windows = (
-        runs.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", window, slide).alias("w"), "scheme")
-        .agg(F.count(F.lit(1)).alias("runs"), F.avg("seconds").alias("avg_seconds"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "scheme",
-            "runs",
-            "avg_seconds",
-        )
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(F.window("ts", "1 hour")["start"].alias("hour"), "scheme").agg(
+            F.count(F.lit(1)).alias("runs"), F.count("seconds").alias("timed"), F.sum("seconds").cast("long").alias("seconds")
+        )
         # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        sums.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
-    writer = (
-        windows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
+    writer = runs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_sliding_runtime(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current value of every (window, scheme): the row from the newest batch that updated it."""
-    versions = spark.read.parquet(table_path)
-    latest = versions.groupBy("window_start", "scheme").agg(
-        F.max_by(F.struct("window_end", "runs", "avg_seconds"), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(
-        "window_start",
-        F.col("_v.window_end").alias("window_end"),
-        "scheme",
-        F.col("_v.runs").alias("runs"),
-        F.col("_v.avg_seconds").alias("avg_seconds"),
+def hourly_sums(spark: SparkSession, table_path: str) -> DataFrame:
+    """(hour, scheme, runs, timed, seconds) over all batches.
+
+    A merged table of the batches up to N is stored as batch -1 - N; the newest one replaces those.
+    """
+    parts = spark.read.parquet(table_path)
+    merged = F.least(parts.select(F.min("batch_id")).scalar(), F.lit(0))
+    current = parts.where((F.col("batch_id") == merged) | (F.col("batch_id") > -1 - merged))
+    return current.groupBy("hour", "scheme").agg(*(F.sum(c).alias(c) for c in ("runs", "timed", "seconds")))
+
+
+def merge_hourly_sums(spark: SparkSession, table_path: str) -> None:
+    """Store the sums of all batches so far as one small table, so that reading stays fast as batches pile up."""
+    last = spark.read.parquet(table_path).agg(F.max(F.greatest("batch_id", -1 - F.col("batch_id")))).first()[0]
+    hourly_sums(spark, table_path).coalesce(1).write.mode("overwrite").parquet(f"{table_path}/batch_id={-1 - last}")
+
+
+def read_sliding_runtime(spark: SparkSession, table_path: str, hours: int = 72) -> DataFrame:
+    """Runs and mean seconds of every window of ``hours`` that starts on a full UTC hour and holds a run."""
+    start = F.explode(F.sequence(F.col("hour") - F.make_dt_interval(hours=F.lit(hours - 1)), F.col("hour"), F.make_dt_interval(hours=F.lit(1))))
+    windows = hourly_sums(spark, table_path).withColumn("window_start", start).groupBy("window_start", "scheme")
+    return windows.agg(F.sum("runs").alias("runs"), F.try_divide(F.sum("seconds"), F.sum("timed")).alias("avg_seconds")).select(
+        "window_start", (F.col("window_start") + F.make_dt_interval(hours=F.lit(hours))).alias("window_end"), "scheme", "runs", "avg_seconds"
     )

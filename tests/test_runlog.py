@@ -94,6 +94,8 @@ def test_sliding_stream_equals_batch(spark, small_dir, scratch):
     for _ in range(2):
         q = runlog_stream.start_sliding_runtime(spark, src + "/*", table, ckpt, files_per_batch=2)
         q.awaitTermination()
+        # merged sums take the place of earlier batches, not of later ones
+        runlog_stream.merge_hourly_sums(spark, table)
     got = runlog_stream.read_sliding_runtime(spark, table)
     batch = runlog.sliding_runtime(runlog.parse_run_log(log))
     assert got.count() == batch.count()
