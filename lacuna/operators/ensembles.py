@@ -56,7 +56,16 @@ def _table(keys: Sequence[str], key: tuple, n: int, columns: dict) -> pa.Table:
     return pa.table(same | columns)
 
 
-def _grow_group(keys: list[str], family: str, depths: Sequence[int | None], seed: int, fitted: bool, gains: bool, alpha: float | None):
+def _straight(x: np.ndarray, y: np.ndarray, w: np.ndarray, ask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted least-squares values at ``x`` and ``ask``; features are scaled alike first."""
+    middle, spread = x.mean(axis=0), x.std(axis=0)
+    z, q = ((np.c_[(v - middle) / np.where(spread > 0, spread, 1.0), np.ones(len(v))]) for v in (x, ask))
+    root = np.sqrt(w)
+    fit = np.linalg.lstsq(z * root[:, None], y * root, rcond=None)[0]
+    return z @ fit, q @ fit
+
+
+def _grow_group(keys: list[str], family: str, depths: Sequence[int | None], seed: int, fitted: bool, gains: bool, alpha: float | None, trend: bool):
     """Grow what is left of one tree: of all its folds' models, or of one node of one model."""
 
     def grow(key: tuple, table: pa.Table) -> pa.Table:
@@ -80,10 +89,12 @@ def _grow_group(keys: list[str], family: str, depths: Sequence[int | None], seed
             w = np.where(weight > 0, weight, 0.0) if (weight[train] > 0).any() else np.ones(len(weight))
             train = train & (w > 0)
             start = None if family != "etr" else path.as_py() % 2**64 or (seed * 1_000_003 + tree.as_py() * 7919 + 1)
+            line, asked_line = _straight(x[train], label[train], w[train], x[ask]) if trend else (0.0, np.zeros(len(ask)))
             values, levels, found = grow_tree(
-                x[train], label[train], w[train], x[ask], depths, start, level.as_py(),
+                x[train], label[train] - line, w[train], x[ask], depths, start, level.as_py(),
                 residual[train] if alpha is not None else None, alpha or 0.5,
             )
+            values += asked_line[:, None]
             if before.null_count == 0:
                 old = before.flatten().to_numpy(zero_copy_only=False).reshape(len(label), -1)[ask]
                 values[:, : old.shape[1]] = old
@@ -131,6 +142,7 @@ def grow(
     fitted: bool = False,
     gains: bool = False,
     alpha: float | None = None,
+    trend: bool = False,
     max_cells: int = MAX_CELLS,
 ) -> DataFrame:
     """Predictions of every tree for every row outside its training set, at every depth limit.
@@ -142,10 +154,11 @@ def grow(
     adds the training rows themselves, ``gains`` adds rows with a ``feature``, the
     level and the variance reduction of its splits there. With ``alpha`` leaves hold
     that quantile of the column ``residual`` instead of the mean label; ``depths``
-    is then a single limit.
+    is then a single limit. With ``trend`` trees learn what a straight-line fit leaves over
+    (in requests too large for a task, one fit for each node that a task takes over).
     """
     if not keys:
-        return grow(rows.withColumn("_all", F.lit(0)), ["_all"], family, trees, depths, folds, seed, fitted, gains, alpha, max_cells).drop("_all")
+        return grow(rows.withColumn("_all", F.lit(0)), ["_all"], family, trees, depths, folds, seed, fitted, gains, alpha, trend, max_cells).drop("_all")
     keys = list(keys)
     for name, empty in (("fold", "cast(-1 as int)"), ("residual", "cast(NULL as double)")):
         if name not in rows.columns:
@@ -166,7 +179,7 @@ def grow(
         nodes, settled = _split_large(rows.join(large, keys, "left_semi"), planted.join(large, keys, "left_semi"), keys, family, depths, folds, seed, fitted, gains, alpha, max_cells)
         ready = reduce(DataFrame.unionByName, [ready, *nodes])
     schema = _key_fields(rows, keys) + "held int, tree int, entity string, level int, values array<double>, feature int, gain double"
-    kernel = _grow_group(keys, family, depths, seed, fitted, gains, alpha)
+    kernel = _grow_group(keys, family, depths, seed, fitted, gains, alpha, trend)
     grown = ready.groupBy(*keys, "tree", "held", "path", "level").applyInArrow(kernel, schema)
     return reduce(DataFrame.unionByName, [grown, *settled])
 

@@ -2,7 +2,8 @@
 
 Gaps start at the donors' means. In each round one ensemble of extremely randomised trees
 for each request and feature learns the feature from up to ``related`` others, those that
-correlate most with it, on the donor rows where it was observed. All ensembles of a round
+correlate most with it, on the donor rows where it was observed; a straight-line fit
+comes first, so that trees only learn where the relation bends. All ensembles of a round
 read the fills of the round before, so that they grow in one job. Rounds stop when no
 fill moves by more than ``tol`` of its feature's range, or after ``max_iter`` rounds.
 """
@@ -51,7 +52,7 @@ def fill_chained(
         fit = each.where(gap | F.col("donor")).select(
             *keys, "j", "entity", F.transform("others", lambda i: F.col("x")[i]).alias("x"), F.when(~gap, F.col("x")[F.col("j")]).alias("label"), F.lit(1.0).alias("weight")
         )
-        grown = ensembles.grow(fit, [*keys, "j"], "etr", trees, seed=seed)
+        grown = ensembles.grow(fit, [*keys, "j"], "etr", trees, seed=seed, trend=True)
         new = grown.groupBy(*keys, "entity", "j").agg(F.avg(F.col("values")[0]).alias("v"))
         fills = new.groupBy(*keys, "entity").agg(F.map_from_entries(F.collect_list(F.struct("j", "v"))).alias("_fills"))
         refilled = F.transform("x", lambda v, j: F.coalesce(F.try_element_at("_fills", j), v))

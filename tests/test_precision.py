@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lacuna.operators import centroids, gapped_kmeans
 from lacuna.operators.design import TRAIN, feature_correlation
-from lacuna.operators.iterative import impute_iterative
+from lacuna.operators.iterative import fill_chained
 from lacuna.operators.similarity import entity_correlation
 
 
@@ -46,6 +47,7 @@ def test_chained_regressions_are_not_led_by_a_large_feature(spark):
     rng = np.random.default_rng(2)
     a, large = rng.random(120) * 10, 1e6 * rng.random(120)
     rows = [(f"e{i}", TRAIN, [float(a[i]), None if i % 6 == 0 else float(2 * a[i] + 1), float(large[i])]) for i in range(120)]
-    got = {r.entity: r.x for r in impute_iterative(spark.createDataFrame(rows, "entity string, role string, x array<double>"), ["a", "b", "c"]).collect()}
+    df = spark.createDataFrame(rows, "entity string, role string, x array<double>").withColumn("donor", F.lit(True))
+    got = {r.entity: r.x for r in fill_chained(df).collect()}
     assert all(got[f"e{i}"][1] == pytest.approx(2 * a[i] + 1, rel=0.01) for i in range(120))
     assert all(got[f"e{i}"][2] == large[i] for i in range(120))
