@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.quantiles import weighted_quantile
 from lacuna.operators.tree_kernel import boost_rows, grow_tree
-from lacuna.session import cut_lineage
+from lacuna.session import cut_lineage, spread_rows
 
 MAX_CELLS = 4_000_000
 BINS = 128
@@ -180,7 +180,8 @@ def grow(
         ready = reduce(DataFrame.unionByName, [ready, *nodes])
     schema = _key_fields(rows, keys) + "held int, tree int, entity string, level int, values array<double>, feature int, gain double"
     kernel = _grow_group(keys, family, depths, seed, fitted, gains, alpha, trend)
-    grown = ready.groupBy(*keys, "tree", "held", "path", "level").applyInArrow(kernel, schema)
+    group = [*keys, "tree", "held", "path", "level"]
+    grown = spread_rows(ready, *group).groupBy(*group).applyInArrow(kernel, schema)
     return reduce(DataFrame.unionByName, [grown, *settled])
 
 
@@ -328,7 +329,8 @@ def boost(
     spread = small.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1)))).withColumn(
         "held", F.explode(F.sequence(F.lit(FULL), F.lit(folds - 1))) if folds else F.lit(FULL)
     )
-    grown = spread.groupBy(*keys, "setting", "held").applyInArrow(_boost_group(keys, list(settings), rounds, rate, gains), schema)
+    group = [*keys, "setting", "held"]
+    grown = spread_rows(spread, *group).groupBy(*group).applyInArrow(_boost_group(keys, list(settings), rounds, rate, gains), schema)
     return reduce(DataFrame.unionByName, [grown, *parts])
 
 

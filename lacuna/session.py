@@ -34,6 +34,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/lacuna-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over as many tasks as a shuffle has, for heavy work on few bytes that adaptive execution would put into one task."""
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *columns)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint so that lost executors can recompute from it."""
     checkpoint_root(df.sparkSession)
