@@ -1,9 +1,9 @@
 """Toxicity scores from subword-bag embeddings averaged into a linear softmax.
 
-Every word is a bag of character n-grams with hashed embeddings, a document is
-the mean of its words, and a two-class softmax reads that mean. Embeddings and
-softmax are trained together, so a misspelling never seen in training still
-inherits the meaning of the n-grams it shares with known words.
+A document is a bag of the character n-grams of its words, each with a hashed
+embedding; a two-class softmax reads their weighted mean. Embeddings and softmax
+are trained together, so a misspelling never seen in training still inherits the
+meaning of the n-grams it shares with known words.
 
 The model is linear after the embedding, so scoring needs only one number per
 n-gram bucket: the difference of the class weights applied to its embedding.
@@ -12,9 +12,6 @@ That table has a fixed size and travels with the tasks.
 
 from __future__ import annotations
 
-import uuid
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,27 +22,38 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 DIM = 8
-GRAM_LENGTHS = (3, 4, 5)
-EDGE = " \t\n\r.,;:!?\"'()[]{}<>*#%&$|-"
-CACHED_WORDS = 400_000
-#: A word must occur in so many training texts to be trained on.
+SHORTEST, LONGEST = 3, 5
+#: Characters of a text that are hashed at once.
+STRETCH = 1 << 20
+#: An n-gram must occur in so many training texts to be trained on.
 MIN_TEXTS = 8
-#: Neutral words added to every mean, so that a few odd words cannot decide a very short text.
-PADDING = 20
-
-
-def gram_buckets(word: str) -> list[int]:
-    """Hash buckets of a word and its character n-grams, with < and > marking its ends."""
-    marked = f"<{word}>"
-    grams = {marked}
-    for n in GRAM_LENGTHS:
-        grams.update(marked[i : i + n] for i in range(len(marked) - n + 1))
-    return [zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in grams]
-
-
-def words_of(text: str | None) -> list[str]:
-    """Distinct lower-case words: repeating one word does not raise its weight."""
-    return list(dict.fromkeys((text or "").lower().split()))
+#: Weight of neutral n-grams added to every mean, so that a few odd words cannot decide a very short text.
+PADDING = 300
+#: Toxic words are rare, so their trace in a mean is small.
+SCALE = 20.0
+#: Clean texts for each toxic one that scores are calibrated to.
+CLEAN_RATIO = 4.0
+#: Control characters, white space and punctuation end a word.
+ENDS_WORD = np.array([not chr(c).isalnum() for c in range(128)])
+
+
+def gram_buckets(text: str | None) -> np.ndarray:
+    """Hash bucket of every character n-gram of the lower-cased words, whose ends count as a character."""
+    text = f"\0{(text or '').lower()}\0"
+    found = [np.zeros(0, np.uint32)]
+    for start in range(0, len(text), STRETCH):
+        stretch = text[start : start + STRETCH + LONGEST - 1]
+        codes = np.frombuffer(stretch.encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = np.where((codes < 128) & ENDS_WORD[np.minimum(codes, 127)], np.uint32(0), codes)
+        mixed, whole = codes * np.uint32(0x9E3779B1), np.ones(len(codes), bool)
+        for size in range(2, LONGEST + 1):
+            starts = max(0, len(codes) - size + 1)
+            mixed = (mixed[:starts] ^ (mixed[:starts] >> np.uint32(15))) * np.uint32(0x85EBCA77) + codes[size - 1 :]
+            if size >= SHORTEST:
+                # only the first and the last place may be the end of a word
+                whole = whole[:starts] & (codes[size - 2 : size - 2 + starts] != 0)
+                found.append((mixed[:STRETCH][whole[:STRETCH]] * np.uint32(0xC2B2AE3D)) >> np.uint32(16))
+    return np.concatenate(found)
 
 
 @dataclass
@@ -55,99 +63,71 @@ class ToxicityModel:
     gram_logits: np.ndarray
     bias: float
 
-    def word_logit(self, word: str) -> float:
-        return float(self.gram_logits[gram_buckets(word.strip(EDGE))].mean())
-
-
-class _WordLogits(dict):
-    """Logit of each raw word, computed once per worker; emptied when it reaches its bound."""
+    def logit(self, text: str | None) -> float:
+        """Logit of the toxic class; an n-gram found n times weighs as much as the root of n."""
+        buckets = gram_buckets(text).astype(np.int64)
+        weights = 1 / np.sqrt(np.bincount(buckets)[buckets])
+        # sums rather than dot products, which start threads of their own in every task
+        return self.bias + float((self.gram_logits[buckets] * weights).sum()) / (float(weights.sum()) + PADDING)
 
-    def __init__(self, model: ToxicityModel):
-        super().__init__()
-        self.model = model
 
-    def __missing__(self, word: str) -> float:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = self.model.word_logit(word)
-        return value
+def _train(doc: np.ndarray, bucket: np.ndarray, weight: np.ndarray, toxic: np.ndarray, epochs: int, rate: float, decay: float, seed: int) -> ToxicityModel:
+    """Joint full-batch Adam on embeddings, class direction and bias; both classes weigh the same.
 
-
-_known: dict[str, _WordLogits] = {}
+    With two classes the softmax depends on the difference of their weights alone,
+    and every gradient on one number for each document.
+    """
+    rng = np.random.default_rng(seed)
+    table, toward, bias = rng.normal(0, 0.1, (BUCKETS, DIM)).astype(np.float32), rng.normal(0, 0.1, DIM).astype(np.float32), np.zeros(1, np.float32)
+    share = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
+    params = [table, toward, bias]
+    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
+    for step in range(1, epochs + 1):
+        logits = np.bincount(doc, (table @ toward)[bucket] * weight, len(toxic)) + bias[0]
+        error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - toxic) * share
+        pull = np.bincount(bucket, error[doc] * weight, BUCKETS).astype(np.float32)
+        grads = [np.outer(pull, toward) + decay * table, pull @ table + decay * toward, np.array([error.sum()], np.float32)]
+        for p, g, (m, v) in zip(params, grads, moments):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    trained = np.bincount(bucket, minlength=BUCKETS) > 0
+    return ToxicityModel((table @ toward * SCALE * trained).astype(np.float32), float(bias[0]))
 
 
-def _word_logits(name: str, gram_logits: np.ndarray, bias: float) -> _WordLogits:
-    """The known words of a model, shared by the tasks of a worker process; those of earlier models are let go."""
-    if name not in _known:
-        _known.clear()
-        _known[name] = _WordLogits(ToxicityModel(gram_logits, bias))
-    return _known[name]
+def _calibration(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that make ``logits`` right for texts outside the training, at ``CLEAN_RATIO`` clean ones for each toxic one."""
+    weight = np.where(toxic == 1, 1 / max(1, toxic.sum()), CLEAN_RATIO / max(1, (1 - toxic).sum())) * len(toxic) / (1 + CLEAN_RATIO)
+    inputs, fitted = np.column_stack([logits, np.ones(len(logits))]), np.array([1.0, 0.0])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ fitted, -30, 30)))
+        # one pseudo-text holds slope and shift near 1 and 0 where there is little to learn from
+        slope = inputs.T @ (weight * (chance - toxic)) + fitted - (1.0, 0.0)
+        fitted = fitted - np.linalg.solve((inputs * (weight * chance * (1 - chance))[:, None]).T @ inputs + np.eye(2), slope)
+    return max(float(fitted[0]), 0.1), float(fitted[1])
 
 
-def fit(texts: list[str], toxic: np.ndarray, epochs: int = 90, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
-    """Train embeddings and softmax jointly with full-batch Adam; classes carry equal weight.
+def fit(texts: list[str], toxic: np.ndarray, epochs: int = 60, rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> ToxicityModel:
+    """Train on three quarters of the texts of each class and calibrate the scores on the last quarter.
 
     Labels of one class only, or none, give a model that answers with that class, or not toxic.
     """
     toxic = np.asarray(toxic, dtype=np.int64)
-    bags = [Counter(w.strip(EDGE) for w in words_of(text)) for text in texts]
-    seen = Counter(w for bag in bags for w in bag)
-    index = {w: i for i, w in enumerate(w for w, n in seen.items() if n >= MIN_TEXTS)}
-    docs, words, weights = [], [], []
-    for d, bag in enumerate(bags):
-        total = sum(bag.values()) + PADDING
-        for w, n in bag.items():
-            if w in index:
-                docs.append(d)
-                words.append(index[w])
-                weights.append(n / total)
-    if not index or toxic.min() == toxic.max():
-        prior = float(toxic.mean()) if len(toxic) else 0.0
-        edge = 1e-3
+    if min(toxic.sum(), (1 - toxic).sum()) < 2:
+        prior, edge = float(toxic.mean()) if len(toxic) else 0.0, 1e-3
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log((prior + edge) / (1 - prior + edge))))
-    doc, word, weight = np.array(docs), np.array(words), np.array(weights, np.float32)
-    grams = [gram_buckets(w) for w in index]
-    sizes = np.array([len(g) for g in grams])
-    gram = np.concatenate([np.array(g, np.int32) for g in grams])
-    owner = np.repeat(np.arange(len(index), dtype=np.int32), sizes)
-    by_bucket = np.argsort(gram, kind="stable")
-    used, first = np.unique(gram[by_bucket], return_index=True)
-    owner_by_bucket = owner[by_bucket]
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    by_word = np.argsort(word, kind="stable")
-    word_first = np.unique(word[by_word], return_index=True)[1]
-    doc_ids, doc_first = np.unique(doc, return_index=True)
-
-    rng = np.random.default_rng(seed)
-    table = rng.normal(0, 0.1, (BUCKETS, DIM)).astype(np.float32)
-    soft = rng.normal(0, 0.1, (DIM, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
-    share = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum())).astype(np.float32)
-    target = np.eye(2, dtype=np.float32)[toxic]
-    params, moments = [table, soft, bias], None
-    for step in range(1, epochs + 1):
-        vectors = np.add.reduceat(table[gram], starts, axis=0) / sizes[:, None]
-        means = np.zeros((len(texts), DIM), np.float32)
-        means[doc_ids] = np.add.reduceat(vectors[word] * weight[:, None], doc_first, axis=0)
-        means *= 10.0  # toxic words are rare, so their trace in a mean is small
-        logits = means @ soft + bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = (odds / odds.sum(axis=1, keepdims=True) - target) * share[:, None]
-        to_doc = (error @ soft.T) * 10.0
-        to_word = np.add.reduceat((to_doc[doc] * weight[:, None])[by_word], word_first, axis=0) / sizes[:, None]
-        to_table = np.zeros_like(table)
-        to_table[used] = np.add.reduceat(to_word[owner_by_bucket], first, axis=0)
-        to_table += decay * table
-        grads = [to_table, means.T @ error + 1e-4 * soft, error.sum(axis=0)]
-        moments = moments or [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-        for p, g, (m, v) in zip(params, grads, moments):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    toward = soft[:, 1] - soft[:, 0]
-    known = np.zeros(BUCKETS, np.float32)
-    known[used] = 1.0
-    return ToxicityModel((table @ toward * 10.0 * known).astype(np.float32), float(bias[1] - bias[0]))
+    turn = np.where(toxic == 1, np.cumsum(toxic), np.cumsum(1 - toxic))
+    aside = turn % 4 == 0
+    own = np.flatnonzero(~aside)
+    bags = [np.unique(gram_buckets(texts[i]), return_counts=True) for i in own]
+    roots = [np.sqrt(n) for _, n in bags]
+    doc = np.repeat(np.arange(len(own)), [len(r) for r in roots])
+    bucket = np.concatenate([b for b, _ in bags]).astype(np.int64)
+    weight = np.concatenate([r * SCALE / (r.sum() + PADDING) for r in roots])
+    common = np.bincount(bucket, minlength=BUCKETS)[bucket] >= MIN_TEXTS
+    model = _train(doc[common], bucket[common], weight[common], toxic[own], epochs, rate, decay, seed)
+    slope, shift = _calibration(np.array([model.logit(texts[i]) for i in np.flatnonzero(aside)]), toxic[aside])
+    return ToxicityModel(model.gram_logits * np.float32(slope), model.bias * slope + shift)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> pd.DataFrame:
@@ -163,19 +143,13 @@ def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> pd.DataF
 
 def toxicity_of(spark: SparkSession, text: str, model: ToxicityModel) -> F.Column:
     """Probability of the toxic class from the whole text; empty and NULL texts are judged by the bias alone."""
-    shared = spark.sparkContext.broadcast((uuid.uuid4().hex, model.gram_logits, model.bias))
+    shared = spark.sparkContext.broadcast((model.gram_logits, model.bias))
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cached = _word_logits(*shared.value)
-        bias = cached.model.bias
-
-        def one(text: str | None) -> float:
-            own = words_of(text)
-            logit = bias + (sum(map(cached.__getitem__, own)) / (len(own) + PADDING))
-            return float(1.0 / (1.0 + np.exp(-np.clip(logit, -30, 30))))
-
+        own = ToxicityModel(*shared.value)
         for batch in batches:
-            yield pd.Series([one(t) for t in batch], dtype="float64")
+            logits = np.array([own.logit(t) for t in batch], dtype="float64")
+            yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -30, 30))))
 
     return F.pandas_udf(scores, "double")(text)
 
@@ -185,9 +159,10 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit_on_tables(docs: DataFrame, labels: DataFrame, max_rows: int = 2400) -> ToxicityModel:
+def fit_on_tables(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents outside the held-out fifth."""
     rows = training_rows(docs, labels.where(~held_out("doc_id")), max_rows)
+    rows = rows.fillna({"text": ""}).sort_values(["text", "toxic"])
     return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 

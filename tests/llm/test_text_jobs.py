@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -176,3 +177,23 @@ def test_packing_takes_long_white_space(tokenizer_dir):
     encode, own = ByteEncoder(file), tokenizers.Tokenizer.from_file(file)
     for text in (" " * 1_000_000 + "end", "\n" * 1_000_000):
         assert np.frombuffer(encode(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
+
+
+def test_toxicity_never_learns_from_held_out_documents(spark):
+    # made-up insults stand for toxic words; held-out labels are all wrong
+    held = [zlib.crc32(str(i).encode()) % 5 == 0 for i in range(200)]
+    docs = spark.createDataFrame([(i, prose(i, 80) + " zorgula zorgule" * (i % 2)) for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if not held[i] else 1 - i % 2) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.fit_on_tables(docs, labels)
+    assert [r[0] for r in docs.select(toxicity.held_out("doc_id")).collect()] == held
+    assert np.mean([(model.logit(r.text) >= 0) == (r.doc_id % 2 == 1) for r in docs.collect()]) >= 0.9
+
+
+def test_character_grams_are_the_same_however_a_text_is_cut(monkeypatch):
+    text = "Zorgula, the Éagle!  a bc 🙂🙂def " * 5
+    whole = sorted(toxicity.gram_buckets(text))
+    monkeypatch.setattr(toxicity, "STRETCH", 7)
+    assert sorted(toxicity.gram_buckets(text)) == whole
+    words = re.findall(r"\w+|🙂+\w+", text.lower())
+    assert len(whole) == sum(max(0, len(w) + 3 - n) for w in words for n in (3, 4, 5))
+    assert len(toxicity.gram_buckets(None)) == len(toxicity.gram_buckets(" \n")) == 0
