@@ -2,8 +2,9 @@
 
 Fixed cutoffs misjudge languages with long words and sources with many tables.
 Here every rule's measure is summed up in a mergeable quantile sketch for each
-language and source; sources with few documents lean on their language's merged
-sketch. A document fails a rule when it lies far outside the bulk of its peers.
+language and source. Quantiles of a source are drawn towards those of its
+language's merged sketch, the more so the fewer documents it has. A document
+fails a rule when it lies far outside the bulk of its peers.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from lacuna.session import cut_lineage
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED = 30
-#: Documents that a source needs in a language for thresholds of its own.
-MIN_PEERS = 200
-#: Each measure with the least spread that its peers are taken to have.
-MEASURES = {"symbol_share": 0.02, "word_length": 0.5, "repeat_share": 0.07, "dup_line_share": 0.1}
-#: A document fails beyond so many spreads (median to outer fifth) from the median.
+#: The language counts as much as so many documents of the source.
+LANGUAGE_WEIGHT = 200
+#: Each measure with the slack added to the spread of its peers: most texts have no symbols, repeats or equal lines at all.
+MEASURES = {"symbol_share": 0.02, "word_length": 0.2, "repeat_share": 0.07, "dup_line_share": 0.1}
+#: A document fails beyond so many spreads (median to outer fifth, with slack) from the median.
 REACH = 4.0
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -54,6 +55,21 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ).drop("_w", "_lines", "_h", "_g", "_s", "_p")
 
 
+def peer_bounds(measured: DataFrame) -> DataFrame:
+    """``<measure>_from`` and ``<measure>_to`` of every measure for each ``_lang`` and ``_source``."""
+    own = measured.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("peers"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
+    whole = own.groupBy("_lang").agg(*(F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES))
+    bounds = []
+    for m, slack in MEASURES.items():
+        low, middle, high = (
+            (F.col("peers") * F.kll_sketch_get_quantile_double(m, F.lit(q)) + LANGUAGE_WEIGHT * F.kll_sketch_get_quantile_double(f"{m}_all", F.lit(q)))
+            / (F.col("peers") + LANGUAGE_WEIGHT)
+            for q in (0.2, 0.5, 0.8)
+        )
+        bounds += [(middle - REACH * (middle - low + slack)).alias(f"{m}_from"), (middle + REACH * (high - middle + slack)).alias(f"{m}_to")]
+    return own.join(whole, "_lang").select("_lang", "_source", *bounds)
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """``text_measures`` of ``docs`` without the text, with base_failed, failed_rules and kept.
 
@@ -72,18 +88,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
     })
     group = measured.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))})
-    own = group.where(~base).groupBy("_lang", "_source").agg(
-        F.count(F.lit(1)).alias("peers"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
-    )
-    whole = own.groupBy("_lang").agg(*(F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES))
-    bounds = own.join(whole, "_lang")
-    for m, least in MEASURES.items():
-        sketch = F.when(F.col("peers") >= MIN_PEERS, F.col(m)).otherwise(F.col(f"{m}_all"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.2, 0.5, 0.8))
-        bounds = bounds.withColumns({
-            f"{m}_from": middle - REACH * F.greatest(middle - low, F.lit(least)), f"{m}_to": middle + REACH * F.greatest(high - middle, F.lit(least)),
-        })
-    limits = bounds.select("_lang", "_source", *(f"{m}_{side}" for m in MEASURES for side in ("from", "to")))
+    limits = peer_bounds(group.where(~base))
     judged = group.join(limits, ["_lang", "_source"], "left")
     failed = [F.when(~F.col(m).between(F.col(f"{m}_from"), F.col(f"{m}_to")), F.lit(m)) for m in MEASURES]
     judged = judged.withColumn("failed_rules", F.array_compact(F.array(*failed)))

@@ -149,6 +149,7 @@ def test_quality_measures_and_verdicts(corpus, corpus_rows, nothing):
         covered = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(8)}
         lines = [x for x in texts[r.doc_id].split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines) == (len(words), sum(map(len, words)), len(covered), len(lines) - len(set(lines)))
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", texts[r.doc_id]))
         assert not (r.base_failed and r.kept)
     assert any(r.kept for r in got) and quality.quality_verdicts(nothing).count() == 0
 
@@ -197,3 +198,18 @@ def test_character_grams_are_the_same_however_a_text_is_cut(monkeypatch):
     words = re.findall(r"\w+|🙂+\w+", text.lower())
     assert len(whole) == sum(max(0, len(w) + 3 - n) for w in words for n in (3, 4, 5))
     assert len(toxicity.gram_buckets(None)) == len(toxicity.gram_buckets(" \n")) == 0
+
+
+def test_quality_bounds_follow_each_source(spark):
+    rows = [("en", source, *(wide * (i % 10) / 10 for _ in range(4))) for source, wide in (("plain", 0.1), ("tables", 0.9)) for i in range(300)]
+    measured = spark.createDataFrame(rows, ["_lang", "_source", *quality.MEASURES])
+    bounds = {r["_source"]: r for r in quality.peer_bounds(measured).collect()}
+    every = {m: sorted(r[2 + k] for r in rows) for k, m in enumerate(quality.MEASURES)}
+    for k, (m, slack) in enumerate(quality.MEASURES.items()):
+        for source in bounds:
+            own = sorted(r[2 + k] for r in rows if r[1] == source)
+            share = 300 / (300 + quality.LANGUAGE_WEIGHT)
+            middle, high = (share * own[int(q * 300) - 1] + (1 - share) * every[m][int(q * 600) - 1] for q in (0.5, 0.8))
+            # sketches may miss a rank by about 2%
+            assert abs(bounds[source][f"{m}_to"] - (middle + quality.REACH * (high - middle + slack))) < 0.4
+        assert bounds["plain"][f"{m}_to"] + 0.3 < bounds["tables"][f"{m}_to"]
