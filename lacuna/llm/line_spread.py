@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.session import cut_lineage
+
 #: 2**8 registers: a standard error of 6.5%.
 SKETCH_BITS = 8
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -20,18 +22,15 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 10, site: str = "source"
 
     NULL sites count as none and NULL texts have no lines.
     """
-    lines = docs.select(F.xxhash64(site).alias("site"), F.col(site).isNotNull().alias("known"), F.explode(F.split("text", "\n")).alias("l"))
-    lines = lines.where("known AND trim(l) != ''").select(F.xxhash64("l").alias("line"), "site")
-    # one row for each line and site, so that a line on every page stays small in the joins
-    sites = lines.groupBy("line", "site").agg(F.count(F.lit(1)).alias("n"))
-    # a line cannot stand on more sites than it has occurrences
-    often = sites.groupBy("line").agg(F.sum("n").alias("n")).where(F.col("n") >= min_sites).select("line")
-    sites = sites.join(often, "line", "left_semi")
-    spread = sites.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
-    spread = spread.select("line", F.hll_sketch_estimate("sketch").alias("about"))
+    lines = docs.where(F.col(site).isNotNull()).select(F.xxhash64(site).alias("site"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("l"))
+    lines = lines.where("trim(l) != ''").select(F.xxhash64("l").alias("line"), "site")
+    # sketches merge before the shuffle, so that a line on every page is one row for each task
+    spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
+    spread = spread.select("line", F.hll_sketch_estimate("sketch").alias("about")).where(F.col("about") >= min_sites * (1 - MARGIN))
+    spread = cut_lineage(spread)
     sure = spread.where(F.col("about") > min_sites * (1 + MARGIN)).select("line", F.col("about").alias("sites"))
-    close = spread.where(F.col("about").between(min_sites * (1 - MARGIN), min_sites * (1 + MARGIN))).select("line")
-    exact = sites.join(close, "line", "left_semi").groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
+    close = spread.where(F.col("about") <= min_sites * (1 + MARGIN)).select("line")
+    exact = lines.join(close, "line", "left_semi").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
     return sure.union(exact.where(F.col("sites") >= min_sites))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -94,3 +95,15 @@ def test_lines_of_many_sites_go_and_copies_stay(spark, corpus, corpus_rows, noth
     same = line_spread.remove_boilerplate(corpus)
     assert same.columns == corpus.columns and Counter(r.text for r in same.collect()) == Counter(r[1] for r in corpus_rows)
     assert line_spread.remove_boilerplate(nothing).count() == 0
+
+
+def test_lines_over_the_threshold_match_a_count_of_their_sites(spark):
+    pick = random.Random(3)
+    rows = [(f"line {n}.{k}", f"s{site}") for n in range(1, 41) for k in range(5) for site in pick.sample(range(60), n) for _ in range(1 + n % 3)]
+    docs = spark.createDataFrame(rows, "text string, source string").repartition(5)
+    found = line_spread.boilerplate_lines(docs)
+    texts = docs.distinct().selectExpr("text", "xxhash64(text) AS line").distinct()
+    sites = {r.text: r.sites for r in texts.join(found, "line").collect()}
+    exact = {text: len({s for t, s in rows if t == text}) for text, _ in rows}
+    assert set(sites) == {t for t, n in exact.items() if n >= 10} and len(sites) == found.count()
+    assert all(abs(sites[t] - exact[t]) <= 0.3 * exact[t] for t in sites)
