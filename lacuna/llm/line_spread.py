@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.session import cut_lineage
+from lacuna.session import work_dir, write_stage
 
 #: 2**8 registers: a standard error of 6.5%.
 SKETCH_BITS = 8
@@ -27,7 +27,8 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 10, site: str = "source"
     # sketches merge before the shuffle, so that a line on every page is one row for each task
     spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
     spread = spread.select("line", F.hll_sketch_estimate("sketch").alias("about")).where(F.col("about") >= min_sites * (1 - MARGIN))
-    spread = cut_lineage(spread)
+    # as a written table its size is known, so Spark broadcasts it while it is small and common lines stay where they are
+    spread = write_stage(spread, f"{work_dir(docs.sparkSession, 'line-spread')}/spread")
     sure = spread.where(F.col("about") > min_sites * (1 + MARGIN)).select("line", F.col("about").alias("sites"))
     close = spread.where(F.col("about") <= min_sites * (1 + MARGIN)).select("line")
     exact = lines.join(close, "line", "left_semi").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
