@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from lacuna.operators import design, profile
+from lacuna.operators import design, neighbours, profile
 from tests.helpers import panel
 
 
@@ -64,8 +65,6 @@ def test_mean_and_knn_fill(spark):
 
 
 def test_knn_matches_brute_force(spark):
-    import numpy as np
-
     rng = np.random.default_rng(3)
     n, p = 40, 4
     X = rng.integers(0, 5, size=(n, p)).astype(float)  # small integers make distance ties
@@ -96,3 +95,27 @@ def test_knn_matches_brute_force(spark):
             cands.sort()
             expect = np.mean([c[2] for c in cands[:3]]) if cands else means[j]
             assert got[f"e{i:02d}"][j] == pytest.approx(expect)
+
+
+def test_nearest_rows_leave_far_donors_alone(monkeypatch):
+    rng = np.random.default_rng(3)
+    donors = rng.random((6000, 3))
+    donors[rng.random(donors.shape) < 0.2] = np.nan
+    donors[:50] = donors[0] = [0.5, 0.5, 0.5]
+    gaps = np.vstack([donors[np.isnan(donors).any(axis=1)][:400], [[0.5, 0.5, np.nan]] * 3])
+    looked = []
+    counted = neighbours.np.round
+    monkeypatch.setattr(neighbours.np, "round", lambda v, n: looked.append(v.size) or counted(v, n))
+    gap, j, distance, donor = neighbours.nearest_rows(gaps, donors, np.arange(len(donors)), 5)
+    got = {}
+    for g, f, d in zip(gap, j, donor):
+        got.setdefault((g, f), []).append(d)
+    for g, row in enumerate(gaps):
+        for f in np.flatnonzero(np.isnan(row)):
+            both = ~np.isnan(donors) & ~np.isnan(row)
+            square = np.where(both, (donors - row) ** 2, 0.0).sum(axis=1).round(12)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                far = np.where(both.any(axis=1) & ~np.isnan(donors[:, f]), np.sqrt(3 / both.sum(axis=1) * square), np.inf)
+            order = np.lexsort((np.arange(len(donors)), far))
+            assert got.get((g, f), []) == [d for d in order[:5] if np.isfinite(far[d])]
+    assert sum(looked) < len(gaps) * len(donors) / 3
