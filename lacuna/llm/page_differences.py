@@ -19,7 +19,7 @@ from urllib.parse import urlsplit
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lacuna.functions.positions import with_positions
@@ -43,6 +43,8 @@ BLOCKS = frozenset(
     "p div section article main h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th thead tbody blockquote pre figure figcaption "
     "address hr body html details summary fieldset".split()
 ) | FRAMES
+#: Pages up to this far away are compared, in runs of this many pages.
+REACH, RUN = 2, 256
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -123,13 +125,11 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, bool, bool]], shared: set[int]) -> str:
-    """The article's lines, or without an article element those that no neighbour shares."""
-    inside = [text for text, frame, article in lines if article and not frame]
-    if not inside:
-        body = [text for text, frame, _ in lines if not frame]
-        # a page without a line of its own is a copy, and keeps its text
-        inside = [text for i, text in enumerate(body) if i not in shared] or body
-    return "\n\n".join(inside)
+    """The lines that no neighbour shares, and those that an article element holds."""
+    body = [(text, article) for text, frame, article in lines if not frame]
+    # a page without a line of its own is a copy, and keeps its text
+    own = [text for i, (text, article) in enumerate(body) if article or i not in shared] or [text for text, _ in body]
+    return "\n\n".join(own)
 
 
 def frame_lines(size: int, near: list[tuple[int, list[int]]]) -> set[int]:
@@ -147,7 +147,7 @@ def frame_lines(size: int, near: list[tuple[int, list[int]]]) -> set[int]:
 
 
 def _shared_with_neighbours(pages: DataFrame) -> DataFrame:
-    """(page_hash, shared): which lines outside frame elements belong to the host's frame, for pages without an article element."""
+    """(page_hash, shared): which lines outside frame elements belong to the host's frame."""
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,28 +158,28 @@ def _shared_with_neighbours(pages: DataFrame) -> DataFrame:
                     host, path = (place.hostname or "").removeprefix("www."), place.path.rstrip("/")
                 except ValueError:
                     host, path = "", url
-                body = [(t, article) for t, frame, article in page_lines(page) if not frame]
-                digests = [xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass")) >> 1 for t, _ in body]
-                rows.append((key, host, path, digests, any(article for _, article in body)))
-            yield pd.DataFrame(rows, columns=["page_hash", "host", "path", "lines", "marked"])
+                body = [t.encode("utf-8", "surrogatepass") for t, frame, _ in page_lines(page) if not frame]
+                rows.append((key, host, path, [xxhash.xxh64_intdigest(t) >> 1 for t in body]))
+            yield pd.DataFrame(rows, columns=["page_hash", "host", "path", "lines"])
 
-    lines = pages.mapInPandas(digest, "page_hash long, host string, path string, lines array<long>, marked boolean").where("host != ''")
-    lines = lines.groupBy("page_hash").agg(*(F.first(c).alias(c) for c in ("host", "path", "lines", "marked")))
+    lines = pages.mapInPandas(digest, "page_hash long, host string, path string, lines array<long>").where("host != ''")
+    lines = lines.groupBy("page_hash").agg(*(F.first(c).alias(c) for c in ("host", "path", "lines")))
     placed = with_positions(lines.orderBy("host", "path", "page_hash"))
-    around = F.explode(F.array(*(F.lit(d) for d in (-2, -1, 1, 2)))).alias("distance")
-    near = placed.select(F.col("host").alias("near_host"), F.col("lines").alias("near_lines"), "position", around)
-    near = near.withColumn("position", F.col("position") + F.col("distance"))
-    pairs = placed.where("NOT marked").join(near, "position").where("host = near_host")
-
-    def align(own: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([sorted(shared_lines(list(a), list(b))) for a, b in zip(own, other)])
-
-    def choose(size: pd.Series, near: pd.Series) -> pd.Series:
-        return pd.Series([sorted(frame_lines(n, [(p["distance"], list(p["shared"])) for p in own])) for n, own in zip(size, near)])
-
-    aligned = pairs.select("page_hash", F.size("lines").alias("size"), "distance", F.pandas_udf(align, "array<int>")("lines", "near_lines").alias("shared"))
-    aligned = aligned.groupBy("page_hash", "size").agg(F.collect_list(F.struct("distance", "shared")).alias("near"))
-    frames = aligned.select("page_hash", F.pandas_udf(choose, "array<int>")("size", "near").alias("shared"))
+    # runs of pages in order; those at an end also stand in the run beside it, where they are only looked at
+    run = F.floor(F.col("position") / RUN)
+    ends = F.array_distinct(F.array(*(F.floor((F.col("position") + d) / RUN) for d in (-REACH, 0, REACH))))
+    order = Window.partitionBy("run").orderBy("position")
+    page = F.struct("host", "lines")
+    around = F.array(*(F.struct(F.lit(d).alias("distance"), F.lead(page, d).over(order).alias("page")) for d in range(-REACH, REACH + 1) if d))
+    near = F.transform(F.filter(around, lambda n: n["page"]["host"] == F.col("host")), lambda n: F.struct(n["distance"].alias("distance"), n["page"]["lines"].alias("lines")))
+    beside = placed.withColumn("run", F.explode(ends)).select("page_hash", "lines", near.alias("near"), (F.col("run") == run).alias("own")).where("own")
+
+    def choose(lines: pd.Series, near: pd.Series) -> pd.Series:
+        return pd.Series([
+            sorted(frame_lines(len(own), [(n["distance"], sorted(shared_lines(list(own), list(n["lines"])))) for n in others])) for own, others in zip(lines, near)
+        ])
+
+    frames = beside.select("page_hash", F.pandas_udf(choose, "array<int>")("lines", "near").alias("shared"))
     return write_stage(frames, f"{work_dir(pages.sparkSession, 'page-lines')}/shared")
 
 

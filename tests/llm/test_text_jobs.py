@@ -213,3 +213,12 @@ def test_quality_bounds_follow_each_source(spark):
             # sketches may miss a rank by about 2%
             assert abs(bounds[source][f"{m}_to"] - (middle + quality.REACH * (high - middle + slack))) < 0.4
         assert bounds["plain"][f"{m}_to"] + 0.3 < bounds["tables"][f"{m}_to"]
+
+
+def test_neighbours_decide_on_pages_with_an_article_too(spark):
+    # pages made up for the test: a line outside the article element is frame only where neighbours repeat it
+    rows = [
+        (i, f"http://made-up.test/{i:03}", f"<div>Our motto</div><div>Lead {i}</div><article><p>Story {i}</p><p>Same words</p></article>") for i in range(600)
+    ]
+    got = {r.page_id: r.text for r in page_differences.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Lead {i}\n\nStory {i}\n\nSame words" for i in range(600)}
