@@ -4,11 +4,11 @@ Every word opens one window of up to LONGEST words, which stand in columns of th
 and are padded where the piece of text ends. Only these longest windows are counted;
 a ROLLUP over the columns then sums them to the counts of all shorter phrases.
 
-Most windows are rare, and no phrase can be more frequent than its words and the pairs in
-it. A first pass therefore counts words and pairs in a table of CELLS cells. Cells are
-shared, so that a count can only come out too high: windows end before a pair that stays
-under the least count, rare words are counted together, and no frequent phrase is lost.
-The table's size does not depend on the corpus.
+Most windows are rare, and no phrase can be more frequent than its own beginning. A first
+pass therefore counts the hashes of all words and phrases, of which two bytes each are
+shuffled. Hashes are shared, so that a count can only come out too high: windows end where a
+phrase stays under the least count, rare words are counted together, and no frequent phrase
+is lost. What tasks get to know of this is one bit for each of BITS groups of hashes.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from lacuna.llm.seed_extend import chunks_of, mix, words_of
 from lacuna.session import cut_lineage
 
 LONGEST = 4
-CELLS = 1 << 24
-BLOCK = 1 << 16
+#: Hashes have 34 bits: the part that one group counts, the range within it, and two bytes that are shuffled.
+PARTS, RANGES, LOW = 1 << 12, 1 << 6, 1 << 16
+BITS = 1 << 27
+HELD = 1 << 23  # hashes that a task gathers before it passes them on
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?\n\v\f\r"]] = True
@@ -34,69 +36,91 @@ _GAP = _BREAK.copy()
 _GAP[[*b" \t"]] = True
 
 
-def _pairs(data: np.ndarray, ends: np.ndarray):
-    """Lower-cased bytes; hash, start, end and text of every word; cells of the words, cells of each with its successor, and whether both share a piece."""
+def _phrases(data: np.ndarray, ends: np.ndarray):
+    """Lower-cased bytes; hash, start, end and text of every word; and for 1 to LONGEST words the hash of the phrase from each word on and whether it lies in one piece."""
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     word, lo, hi, text = words_of(data, ends, _GAP)
     piece = np.cumsum(_BREAK[data], dtype=np.int64)[lo]
-    joined = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    single, pair = ((mix(h) >> np.uint64(40)).astype(np.int64) % CELLS for h in (word, word[:-1] * np.uint64(3) + word[1:]))
-    return data, word, lo, hi, text, single, pair, joined
-
-
-def _table_kernel(least: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(CELLS, np.uint8)
+    joined = np.r_[(piece[1:] == piece[:-1]) & (text[1:] == text[:-1]), np.zeros(min(len(word), 1), bool)]
+    key, whole = word, np.ones(len(word), bool)
+    phrases = [(key >> np.uint64(30), whole)]
+    for k in range(1, LONGEST):
+        whole = whole & np.r_[joined[k - 1 :], np.zeros(min(len(word), k - 1), bool)]
+        key = mix(key * np.uint64(3) + np.r_[word[k:], np.zeros(min(len(word), k), np.uint64)])
+        phrases.append((key >> np.uint64(30), whole))
+    return data, word, lo, hi, text, phrases
+
+
+def _packed(hashes: list[np.ndarray], least: int) -> pa.RecordBatch:
+    """Hashes by part: how many lie in each range, and the low bytes of each; more than ``least`` equal ones tell nothing new."""
+    own = np.sort(np.concatenate(hashes))
+    own = own[np.r_[np.ones(min(least, len(own)), bool), own[least:] != own[:-least]]]
+    sizes = np.bincount((own >> np.uint64(16)).astype(np.int64), minlength=PARTS * RANGES).astype(np.int32).reshape(PARTS, RANGES)
+    low, ends = own.astype(np.uint16), np.cumsum(sizes.sum(axis=1))
+    used = np.flatnonzero(sizes.any(axis=1))
+    return pa.record_batch({
+        "part": pa.array(used.astype(np.int32)), "sizes": pa.array([sizes[i].tobytes() for i in used], pa.binary()),
+        "low": pa.array([low[ends[i] - sizes[i].sum() : ends[i]].tobytes() for i in used], pa.binary()),
+    })
+
+
+def _hash_kernel(least: int):
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for _, data, ends in chunks_of(batch["text"]):
-                *_, single, pair, joined = _pairs(data, ends)
-                used, n = np.unique(np.r_[single, pair[joined]], return_counts=True)
-                table[used] = np.minimum(table[used] + n, least)
-        blocks = table.reshape(-1, BLOCK)
-        used = np.flatnonzero(blocks.any(axis=1))
-        if len(used):
-            yield pa.record_batch({"block": pa.array(used.astype(np.int32)), "cells": pa.array([blocks[b].tobytes() for b in used], pa.binary())})
-
-    return count
-
-
-def frequent_cells(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits of the cells whose words and pairs may reach ``least`` (at most 255) occurrences."""
-
-    def merge(key: tuple, table: pa.Table) -> pa.Table:
-        total = np.zeros(BLOCK, np.int64)
-        for cells in table["cells"]:
-            total = np.minimum(total + np.frombuffer(cells.as_buffer(), np.uint8), least)
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
-
-    counted = texts.select("text").mapInArrow(_table_kernel(least), "block int, cells binary")
-    bits = np.zeros((CELLS // BLOCK, BLOCK // 8), np.uint8)
-    # CELLS / 8 bytes in all
-    for row in counted.groupBy("block").applyInArrow(merge, "block int, bits binary").collect():
-        bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+                held += [key[whole] for key, whole in _phrases(data, ends)[-1]]
+                size += sum(map(len, held[-LONGEST:]))
+                if size >= HELD:
+                    yield _packed(held, least)
+                    held, size = [], 0
+        if size:
+            yield _packed(held, least)
+
+    return gather
+
+
+def frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
+    """BITS bits; those of all words and phrases with at least ``least`` occurrences are set."""
+    width = BITS // PARTS
+
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        ranges = np.arange(RANGES, dtype=np.uint32) * LOW
+        own = np.sort(np.concatenate([
+            np.repeat(ranges, np.frombuffer(sizes.as_buffer(), np.int32)) + np.frombuffer(low.as_buffer(), np.uint16) for sizes, low in zip(table["sizes"], table["low"])
+        ]))
+        bits = np.zeros(width, bool)
+        bits[own[least - 1 :][own[least - 1 :] == own[: max(len(own) - least + 1, 0)]] // (RANGES * LOW // width)] = True
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    gathered = texts.select("text").mapInArrow(_hash_kernel(least), "part int, sizes binary, low binary")
+    bits = np.zeros((PARTS, width // 8), np.uint8)
+    # BITS / 8 bytes in all
+    for row in gathered.groupBy("part").applyInArrow(count, "part int, bits binary").collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
 
 def _window_kernel(shared):
-    def frequent(cell: np.ndarray) -> np.ndarray:
-        return (shared.value[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0
+    def frequent(key: np.ndarray) -> np.ndarray:
+        bit = (key // np.uint64(PARTS * RANGES * LOW // BITS)).astype(np.int64)
+        return (shared.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 > 0
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             code = batch["lang"].dictionary_encode()
             langs, names = code.indices.to_numpy(), code.dictionary
             for first, data, ends in chunks_of(batch["text"]):
-                data, word, lo, hi, text, single, pair, joined = _pairs(data, ends)
+                data, word, lo, hi, text, phrases = _phrases(data, ends)
                 if not len(word):
                     continue
                 n = len(word)
-                open_ = np.r_[joined & frequent(pair), np.zeros(LONGEST, bool)]
-                going = frequent(single)
+                going = frequent(phrases[0][0])
                 reach, key = going.astype(np.int64), np.where(going, word, np.uint64(0)) + langs[first + text].astype(np.uint64)
                 for k in range(1, LONGEST):
-                    going &= open_[k - 1 : k - 1 + n]
+                    going = going & phrases[k][1] & frequent(phrases[k][0])
                     reach += going
-                    key = mix(key * np.uint64(5) + np.where(going, np.r_[word[k:], np.zeros(k, np.uint64)], np.uint64(k)))
+                    key = mix(key * np.uint64(5) + np.where(going, np.r_[word[k:], np.zeros(min(n, k), np.uint64)], np.uint64(k)))
                 _, at, count = np.unique(key, return_index=True, return_counts=True)
                 # the chunk's words as one string column, from which windows take theirs
                 length = hi - lo
@@ -114,9 +138,12 @@ def _window_kernel(shared):
 def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, n) with all word occurrences, and (lang, words, a) for phrases of 1 to LONGEST words with at least ``least``."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_cells(texts, least))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_bits(texts, least))
     windows = texts.mapInArrow(_window_kernel(shared), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
-    sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
+    # equal windows of all tasks are added up before each is summed at all its lengths; words hold no spaces
+    whole = windows.groupBy("lang", F.concat_ws(" ", *WORDS).alias("window")).agg(F.sum("n").alias("n"))
+    whole = whole.withColumn("window", F.split("window", " ")).select("lang", *(F.col("window")[k].alias(w) for k, w in enumerate(WORDS)), "n")
+    sums = whole.rollup("lang", *WORDS).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
     # level 2^k - 1 leaves out the last k columns; a padded last column belongs to a shorter phrase
     size = F.element_at(F.create_map(*(F.lit(x) for k in range(LONGEST + 1) for x in ((1 << k) - 1, LONGEST - k))), F.col("level").cast("int"))
     words = F.slice(F.array(*WORDS), 1, size)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from lacuna.llm.collocations import collocations, phrase_collocations
+import numpy as np
+
+from lacuna.llm.collocations import WORDS, _phrases, _window_kernel, collocations, frequent_bits, phrase_collocations
 
 
 def plain(rows, least=30, top=2000):
@@ -54,3 +56,23 @@ def test_query_over_all_documents(spark, small_dir):
 
 def test_empty_table(nothing):
     assert collocations(nothing).count() == 0
+
+
+def test_windows_end_where_a_phrase_is_rare():
+    # made-up text: every word and pair is frequent, but hardly any phrase of three words
+    words = [f"w{i}" for i in np.random.default_rng(1).integers(0, 25, 40_000)]
+    ends = np.array([len(" ".join(words))])
+    phrases = _phrases(np.frombuffer(" ".join(words).encode(), np.uint8), ends)[-1]
+    for k, (key, whole) in enumerate(phrases, 1):
+        assert whole.sum() == len(words) - k + 1
+        assert len(np.unique(key[whole])) == len({tuple(words[i : i + k]) for i in range(len(words) - k + 1)})
+
+
+def test_only_frequent_phrases_are_shuffled(spark):
+    words = [f"w{i}" for i in np.random.default_rng(1).integers(0, 25, 40_000)]
+    texts = spark.createDataFrame([("en", " ".join(words[i : i + 400])) for i in range(0, 40_000, 400)], "lang string, text string")
+    shared = spark.sparkContext.broadcast(frequent_bits(texts, 30))
+    windows = texts.mapInArrow(_window_kernel(shared), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
+    # three words occur 2.6 times on average, so windows are pairs
+    assert windows.where("w3 <> ''").count() == 0 and windows.where("w2 <> ''").count() > 500
+    assert windows.groupBy().sum("n").first()[0] == 40_000
