@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from lacuna.sources.indicator_file import panel_from_wide, quarantine
+from lacuna.sources.indicator_file import _key_status, panel_from_wide, quarantine
 from lacuna.sources.survey_json import read_column_json, write_column_json
 from lacuna.sources.tables import INDICATOR_DATA_SCHEMA, SURVEY_RESPONSES_SCHEMA, YEARS
 
@@ -59,3 +59,12 @@ def test_ingest_never_overwrites_an_existing_folder(spark, small_dir, scratch):
     assert spark.read.parquet(paths["panel"]).count() > 0
     with pytest.raises(Exception):
         ingest(spark, small_dir, scratch)
+
+
+def test_two_rows_of_a_key_travel_whatever_the_number_of_years(spark):
+    # made-up rows: a repeat with NULL and NaN, and a NaN beside a number
+    nan = float("nan")
+    rows = [("A", "x", 1.0, None, nan)] * 2 + [("B", "x", 1.0, 2.0, nan), ("B", "x", 1.0, 2.0, 3.0)]
+    status = _key_status(spark.createDataFrame(rows, "country_code string, indicator_code string, y2000 double, y2001 double, y2002 double"), [2000, 2001, 2002])
+    assert len(status.columns) == 5
+    assert {r["country_code"]: r["_clean"] for r in status.collect()} == {"A": True, "B": False}
