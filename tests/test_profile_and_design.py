@@ -119,3 +119,19 @@ def test_nearest_rows_leave_far_donors_alone(monkeypatch):
             order = np.lexsort((np.arange(len(donors)), far))
             assert got.get((g, f), []) == [d for d in order[:5] if np.isfinite(far[d])]
     assert sum(looked) < len(gaps) * len(donors) / 3
+
+
+def test_gaps_in_donors_do_not_widen_the_search(monkeypatch):
+    rng = np.random.default_rng(4)
+    donors = rng.random((6000, 4)).round(3)
+    donors[rng.random(donors.shape) < 0.2] = np.nan
+    gaps = donors[np.isnan(donors).any(axis=1)][:400]
+    place = rng.permutation(len(donors))
+    looked = []
+    counted = neighbours.np.round
+    monkeypatch.setattr(neighbours.np, "round", lambda v, n: looked.append(v.size) or counted(v, n))
+    by_pattern = neighbours.nearest_rows(gaps, donors, place, 5)
+    assert sum(looked) < len(gaps) * len(donors) / 10
+    monkeypatch.setattr(neighbours, "PATTERN_PAIRS", 0)
+    found = [{(g, j, d): round(r, 9) for g, j, r, d in zip(*rows)} for rows in (by_pattern, neighbours.nearest_rows(gaps, donors, place, 5))]
+    assert found[0] == found[1]
