@@ -152,3 +152,23 @@ def test_weighted_quantile_is_exact(spark):
             v = sorted((v, w) for k, v, w in data if k == g)
             cum = np.cumsum([w for _, w in v])
             assert got[g] == v[int(np.argmax(cum >= alpha * cum[-1] * (1 - 1e-12)))][0]
+
+
+def test_many_requests_keep_one_mean_for_each_held_out_row(spark):
+    rng = np.random.default_rng(5)
+    x = rng.random((12, 2))
+    rows = [(q, f"e{i:02d}", [float(v) for v in x[i]], None if i > 9 else float(x[i, 0] * (q + 1)), 1.0, i % 2 if i < 10 else None) for q in range(8) for i in range(12)]
+    df = spark.createDataFrame(rows, "q int, entity string, x array<double>, label double, weight double, fold int")
+    each, pooled = (ensembles.grow(df, ["q"], "rfr", 4, (2, None), folds=2, pooled=p).collect() for p in (False, True))
+
+    def by_row(found):
+        groups = {}
+        for r in found:
+            groups.setdefault((r["q"], r["held"], r["entity"]), []).append(r["values"])
+        return groups
+
+    each, pooled = by_row(each), by_row(pooled)
+    assert each.keys() == pooled.keys() and len(each) == 8 * 12
+    for key, values in pooled.items():
+        assert len(each[key]) == 4 and len(values) == (4 if key[1] == ensembles.FULL else 1)
+        assert np.mean(values, axis=0) == pytest.approx(np.mean(each[key], axis=0))
