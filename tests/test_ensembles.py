@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.quantiles import weighted_quantile
 from lacuna.operators import ensembles
-from lacuna.operators.tree_kernel import grow_tree
+from lacuna.operators.tree_kernel import boost_rows, grow_tree, sorted_rows
 
 SCHEMA = "entity string, x array<double>, label double, weight double"
 
@@ -56,6 +56,17 @@ def test_kernel_equals_plain_trees():
             assert np.allclose(values[:, i], [tree(q) for q in ask])
 
 
+def test_boosting_sorts_rows_once_for_all_its_trees():
+    rng = np.random.default_rng(3)
+    x, y, w = rng.integers(0, 9, (60, 3)) * 1.0, rng.normal(size=60), rng.random(60) + 0.1
+    order = sorted_rows(x)
+    before, score = order.copy(), np.full(60, np.average(y, weights=w))
+    for _ in range(4):
+        score += 0.5 * grow_tree(x, y - score, w, x, (2,), order=order)[0][:, 0]
+    assert (order == before).all()
+    assert np.allclose(score, boost_rows(x, y, w, x, 4, 2, 0.5, None)[0])
+
+
 def test_nodes_split_by_spark_give_the_same_trees(spark):
     rng = np.random.default_rng(2)
     n = 150
