@@ -8,8 +8,8 @@ from lacuna.operators import options, panel as panel_ops, profile
 from lacuna.plans import defaults
 from lacuna.session import work_dir
 from lacuna.sources import catalogs, delimited
-from lacuna.sources.indicator_file import ingest, load_panel, read_panel, write_ingest
-from lacuna.sources.tables import read_table
+from lacuna.sources.indicator_file import ingest, load_panel, load_period, read_panel, write_ingest
+from lacuna.sources.tables import YEARS, read_table
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def observed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_matrix(spark: SparkSession, data_dir: str, period: int = defaults.PERIOD, indicators=None) -> DataFrame:
-    return panel_ops.period_matrix(_panel(spark, data_dir), period, indicators)
+    # any year lists all entities and indicators
+    return panel_ops.period_matrix(load_period(spark, data_dir, period if period in YEARS else YEARS[0]), period, indicators)
 
 
 def series_grid(spark: SparkSession, data_dir: str) -> DataFrame:

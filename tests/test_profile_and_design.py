@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from lacuna.operators import design, neighbours, profile
+from lacuna.operators import panel as panel_ops
+from lacuna.sources.indicator_file import load_panel, load_period
 from tests.helpers import panel
 
 
@@ -135,3 +137,20 @@ def test_gaps_in_donors_do_not_widen_the_search(monkeypatch):
     monkeypatch.setattr(neighbours, "PATTERN_PAIRS", 0)
     found = [{(g, j, d): round(r, 9) for g, j, r, d in zip(*rows)} for rows in (by_pattern, neighbours.nearest_rows(gaps, donors, place, 5))]
     assert found[0] == found[1]
+
+
+def test_one_year_of_the_panel_lists_every_key(spark, small_dir):
+    whole = load_panel(spark, small_dir)
+    year = load_period(spark, small_dir, 2015)
+    assert sorted(map(str, year.collect())) == sorted(map(str, whole.where("period = 2015").collect()))
+    assert year.select("entity", "indicator").distinct().count() == whole.select("entity", "indicator").distinct().count()
+    assert load_period(spark, small_dir, 1900).isEmpty()
+
+
+def test_matrix_places_cells_in_the_order_asked(spark):
+    cells = [("a", "i1", 2015, 1.0), ("a", "i3", 2015, 3.0), ("a", "i2", 2014, 9.0), ("b", "i2", 2015, None), ("c", "i2", 2015, 2.0)]
+    p = panel(spark, cells)
+    got = {r["entity"]: r["values"] for r in panel_ops.period_matrix(p, 2015, ["i3", "none", "i1", "i3", "i2"]).collect()}
+    assert got == {"a": [3.0, None, 1.0, 3.0, None], "b": [None] * 5, "c": [None] * 4 + [2.0]}
+    assert [r["values"] for r in panel_ops.period_matrix(p, 2015, []).collect()] == [[]] * 3
+    assert {r["entity"]: r["values"] for r in panel_ops.period_matrix(p, 2015).collect()}["a"] == [1.0, None, 3.0]
